@@ -91,3 +91,48 @@ OPEN_CLOSE_DIFF_SQL = with_summary(
 DAILY_DELTA_SQL = with_summary(
     f"SELECT * FROM summary WHERE date = TIMESTAMP '{RUN_DATE}' - INTERVAL 1 DAY"
 )
+
+_TIES_BODY = """,
+peak_all AS (SELECT DISTINCT x.ticker, d.date, x.ts FROM counted x JOIN days d
+  ON d.ticker = x.ticker AND d.date = CAST(CAST(x.ts AS DATE) AS TIMESTAMP) AND x.volume = d.max_volume),
+peak_legacy AS (SELECT DISTINCT x.ticker, CAST(CAST(x.ts AS DATE) AS TIMESTAMP) AS date, x.ts
+  FROM counted x WHERE x.volume IN (SELECT d.max_volume FROM days d WHERE d.ticker = x.ticker)),
+high_all AS (SELECT DISTINCT x.ticker, d.date, x.ts FROM counted x JOIN days d
+  ON d.ticker = x.ticker AND d.date = CAST(CAST(x.ts AS DATE) AS TIMESTAMP) AND x.high = d.high),
+low_all AS (SELECT DISTINCT x.ticker, d.date, x.ts FROM counted x JOIN days d
+  ON d.ticker = x.ticker AND d.date = CAST(CAST(x.ts AS DATE) AS TIMESTAMP) AND x.low = d.low)
+"""
+
+
+def _ties_sql(peaks: str) -> str:
+    return with_summary(_TIES_BODY + f"""
+SELECT s.date, s.day_volume, s.date_start, s.day_open, s.date_end, s.day_close, s.diff_exchange,
+       s.max_volume, p.ts AS max_volume_interval, s.high, h.ts AS high_interval, s.low,
+       l.ts AS low_interval, s.ticker
+FROM summary s
+JOIN {peaks} p ON p.ticker = s.ticker AND p.date = s.date
+JOIN high_all h ON h.ticker = s.ticker AND h.date = s.date
+JOIN low_all l ON l.ticker = s.ticker AND l.date = s.date""")
+
+
+DAILY_SUMMARY_ALL_TIES_SQL = _ties_sql("peak_all")
+DAILY_SUMMARY_LEGACY_SQL = _ties_sql("peak_legacy")
+
+PEAK_VOLUME_TIMES_SQL = with_summary(_TIES_BODY + """
+SELECT p.ticker, p.date, p.ts, d.max_volume FROM peak_all p JOIN days d USING (ticker, date)""")
+HIGH_TIMES_SQL = with_summary(_TIES_BODY + """
+SELECT p.ticker, p.date, p.ts, d.high FROM high_all p JOIN days d USING (ticker, date)""")
+LOW_TIMES_SQL = with_summary(_TIES_BODY + """
+SELECT p.ticker, p.date, p.ts, d.low FROM low_all p JOIN days d USING (ticker, date)""")
+
+TIE_COUNTS_SQL = with_summary(_TIES_BODY + """,
+n AS (
+  SELECT d.ticker, d.date,
+    (SELECT count(*) FROM peak_all x WHERE x.ticker = d.ticker AND x.date = d.date) AS n_peak,
+    (SELECT count(*) FROM high_all x WHERE x.ticker = d.ticker AND x.date = d.date) AS n_high,
+    (SELECT count(*) FROM low_all x WHERE x.ticker = d.ticker AND x.date = d.date) AS n_low,
+    (SELECT count(*) FROM peak_legacy x WHERE x.ticker = d.ticker AND x.date = d.date)
+      AS n_legacy_peak
+  FROM days d)
+SELECT ticker, date, n_peak, n_high, n_low, n_legacy_peak, n_peak * n_high * n_low AS rows_all,
+       n_legacy_peak * n_high * n_low AS rows_legacy FROM n""")
