@@ -11,9 +11,15 @@ KEY = ["ticker", "date"]
 RECONCILED = ["day_volume", "day_open", "day_close", "max_volume", "high", "low"]
 
 
+def _columns(history: DataFrame):
+    """Core columns present in ``history`` (stored core may carry no company label)."""
+    return [c for c in CORE_COLUMNS if c in history.columns]
+
+
 def append_history(history: DataFrame, delta: DataFrame) -> DataFrame:
     """Plain union: every stored row stays, delta rows are added even when their key exists."""
-    return history.select(*CORE_COLUMNS).unionByName(delta.select(*CORE_COLUMNS))
+    cols = _columns(history)
+    return history.select(*cols).unionByName(delta.select(*cols))
 
 
 def upsert_history(history: DataFrame, delta: DataFrame) -> DataFrame:
@@ -21,9 +27,10 @@ def upsert_history(history: DataFrame, delta: DataFrame) -> DataFrame:
 
     Applying the same delta twice gives the same result.
     """
+    cols = _columns(history)
     keys = delta.select(*KEY).distinct()
     kept = history.join(keys, KEY, "left_anti")
-    return kept.select(*CORE_COLUMNS).unionByName(delta.select(*CORE_COLUMNS))
+    return kept.select(*cols).unionByName(delta.select(*cols))
 
 
 def dedupe_history(history: DataFrame) -> DataFrame:

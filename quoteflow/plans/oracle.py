@@ -50,3 +50,8 @@ def with_counted(body: str) -> str:
 
 def with_summary(body: str) -> str:
     return f"WITH {COUNTED_BARS_SQL},\n{SUMMARY_SQL}\n{body}"
+
+
+def with_summary_of(counted_body: str, body: str) -> str:
+    """The summary over another definition of ``counted`` (a list of CTEs ending in it)."""
+    return f"WITH {counted_body},\n{SUMMARY_SQL}\n{body}"

@@ -85,12 +85,16 @@ FROM typed t JOIN fetch_status s ON s.fetch_id = t.fetch_id WHERE s.reason IS NU
 PAYLOAD_REJECTS_SQL = f"""WITH {_ENTRIES_SQL}
 SELECT fetch_id, ticker, fetched_at, reason FROM fetch_status WHERE reason IS NOT NULL"""
 
-PAYLOAD_LATEST_BARS_SQL = f"""WITH {_ENTRIES_SQL},
+_GOOD_SQL = """
 good AS (
-  SELECT t.* FROM typed t JOIN fetch_status s ON s.fetch_id = t.fetch_id WHERE s.reason IS NULL)
+  SELECT t.* FROM typed t JOIN fetch_status s ON s.fetch_id = t.fetch_id WHERE s.reason IS NULL)"""
+
+_LATEST_BODY_SQL = """
 SELECT fetch_id, ticker, ts, open, high, low, close, volume, fetched_at FROM good
 QUALIFY row_number() OVER (PARTITION BY ticker, ts ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
 
+PAYLOAD_LATEST_BARS_SQL = f"WITH {_ENTRIES_SQL},{_GOOD_SQL}{_LATEST_BODY_SQL}"
+
 PAYLOAD_DUPLICATE_KEYS_SQL = f"""WITH {_ENTRIES_SQL}
 SELECT fetch_id, any_value(ticker) AS ticker, key AS key_text, count(*) AS occurrences
 FROM entries GROUP BY fetch_id, key HAVING count(*) > 1"""
