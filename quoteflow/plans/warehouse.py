@@ -40,16 +40,21 @@ class Layer:
     path: str
     schema: T.StructType
     partitions: dict = field(default_factory=dict)
+    _log: list = field(default=None, init=False, repr=False)
 
     # -- commit log -------------------------------------------------------------------
     def _commits(self):
-        try:
-            rows = self.spark.read.schema(_LOG).json(f"{self.path}/_commits").collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return []
-            raise
-        return sorted(rows, key=lambda r: r.version)
+        """Commit records, oldest first. Read once, then kept current by this object's own
+        commits: a layer has a single writer."""
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(_LOG).json(f"{self.path}/_commits").collect()
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+                    raise
+                rows = []
+            self._log = sorted(((r.version, r.kind, list(r.parts)) for r in rows))
+        return self._log
 
     def exists(self) -> bool:
         return bool(self._commits())
@@ -57,14 +62,14 @@ class Layer:
     def _state(self):
         """Map each live partition fragment to the versions that hold its rows."""
         live = {}
-        for c in self._commits():
-            if c.kind == FULL:
-                live = {p: [c.version] for p in c.parts}
-            elif c.kind == PARTS:
-                live.update({p: [c.version] for p in c.parts})
+        for version, kind, parts in self._commits():
+            if kind == FULL:
+                live = {p: [version] for p in parts}
+            elif kind == PARTS:
+                live.update({p: [version] for p in parts})
             else:
-                for p in c.parts:
-                    live.setdefault(p, []).append(c.version)
+                for p in parts:
+                    live.setdefault(p, []).append(version)
         return live
 
     # -- reading ----------------------------------------------------------------------
@@ -116,8 +121,10 @@ class Layer:
                 parts = []
         if kind != FULL and not parts:
             return False
+        log = self._commits()
         record = self.spark.createDataFrame([(version, kind, parts)], _LOG)
         record.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
+        log.append((version, kind, parts))
         return True
 
     def replace(self, df: DataFrame) -> bool:
