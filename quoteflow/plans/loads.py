@@ -87,6 +87,7 @@ def incremental_load(bars: DataFrame, names: DataFrame, warehouse: Warehouse, as
         stored = warehouse.core.read(with_partitions=True).join(days, "day", "left_semi")
         changed = warehouse.core.replace_partitions(upsert_history(stored, delta))
     if changed:
+        warehouse.core.compact()
         publish_mart(warehouse)
     return labelled_core(warehouse)
 

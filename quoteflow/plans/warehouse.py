@@ -141,6 +141,19 @@ class Layer:
         """Add ``df`` to the layer. Returns False, committing nothing, when ``df`` is empty."""
         return self._write(df, APPEND)
 
+    def versions_in_use(self) -> int:
+        """How many version folders the current state is read from."""
+        return len({v for versions in self._state().values() for v in versions})
+
+    def compact(self, max_versions: int = 32) -> bool:
+        """Rewrite the current state as one version once it spans more than ``max_versions``.
+
+        Daily upserts add one version each; compacting keeps reads to a single folder per
+        partition. Returns True when a new version was written."""
+        if self.versions_in_use() <= max_versions:
+            return False
+        return self.replace(self.read())
+
 
 def _day(col: str) -> Column:
     return day_of(F.col(col))

@@ -147,3 +147,15 @@ def test_raw_snapshot_replaces_every_earlier_day(spark, warehouse):
     warehouse.raw.replace(bars.where("ts < '2024-01-03'"))
     days = {r.ts.day for r in warehouse.raw.read().collect()}
     assert days == {2} and warehouse.raw.read().count() == bars.where("ts < '2024-01-03'").count()
+
+
+def test_compaction_keeps_the_layer_contents(spark, warehouse):
+    bars = edge_bars(spark)
+    for day in (2, 3):
+        warehouse.raw.replace_partitions(bars.where(f"day(ts) = {day}"))
+    warehouse.raw.append(bars.where("ticker = 'AAA'"))
+    before = sorted(map(tuple, warehouse.raw.read().collect()), key=repr)
+    assert warehouse.raw.versions_in_use() == 3
+    assert warehouse.raw.compact(max_versions=1)
+    assert warehouse.raw.versions_in_use() == 1
+    assert sorted(map(tuple, warehouse.raw.read().collect()), key=repr) == before
