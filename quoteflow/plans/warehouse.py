@@ -109,16 +109,9 @@ class Layer:
         if self.partitions:
             out = out.select("*", *[e.alias(n) for n, e in self.partitions.items()])
             out.write.partitionBy(*self.partitions).parquet(target)
-            names = list(self.partitions)
-            written = self.spark.read.schema(self._stored_schema()).parquet(target).select(*names).distinct()
-            parts = [
-                "/".join(f"{n}={r[n]}" for n in names) for r in written.collect()
-            ]
         else:
             out.write.parquet(target)
-            parts = [""]
-            if kind != FULL and self.spark.read.schema(self.schema).parquet(target).isEmpty():
-                parts = []
+        parts = self._written_parts(target)
         if kind != FULL and not parts:
             return False
         log = self._commits()
@@ -127,6 +120,44 @@ class Layer:
         log.append((version, kind, parts))
         return True
 
+    def _written_parts(self, target: str):
+        """Partition folders (``day=.../bucket=...``) holding data files under ``target``.
+
+        Listed with the Hadoop file system of the session, one listing per level; without
+        access to it the partition values are read back with Spark instead."""
+        names = list(self.partitions)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+            root = jvm.org.apache.hadoop.fs.Path(target)
+            fs = root.getFileSystem(conf)
+        except Exception:
+            return self._parts_by_reading(target)
+
+        def has_data(path):
+            return any(
+                st.isFile() and not st.getPath().getName().startswith(("_", "."))
+                for st in fs.listStatus(path)
+            )
+
+        level = [(root, "")]
+        for name in names:
+            deeper = []
+            for path, frag in level:
+                for st in fs.listStatus(path):
+                    child = st.getPath().getName()
+                    if st.isDirectory() and child.startswith(f"{name}="):
+                        deeper.append((st.getPath(), f"{frag}/{child}" if frag else child))
+            level = deeper
+        return sorted(frag for path, frag in level if has_data(path))
+
+    def _parts_by_reading(self, target: str):
+        if not self.partitions:
+            return [] if self.spark.read.schema(self.schema).parquet(target).isEmpty() else [""]
+        names = list(self.partitions)
+        written = self.spark.read.schema(self._stored_schema()).parquet(target).select(*names).distinct()
+        return sorted("/".join(f"{n}={r[n]}" for n in names) for r in written.collect())
+
     def replace(self, df: DataFrame) -> bool:
         """Make ``df`` the whole content of the layer."""
         return self._write(df, FULL)
