@@ -79,7 +79,8 @@ def incremental_load(bars: DataFrame, names: DataFrame, warehouse: Warehouse, as
         raise ValueError(f"mode must be 'upsert' or 'append', got {mode!r}")
     warehouse.raw.replace(bars)
     warehouse.names.replace(names)
-    delta = daily_summary(counted_bars(delta_window(_raw_bars(warehouse), as_of, since)), ties)
+    raw = delta_window(warehouse.raw.read(with_partitions=True), as_of, since)
+    delta = daily_summary(counted_bars(raw.select(*BARS.fieldNames())), ties)
     if mode == "append":
         changed = warehouse.core.append(delta)
     else:
