@@ -181,13 +181,14 @@ def open_close_diff(summary: DataFrame) -> DataFrame:
 def delta_window(bars: DataFrame, as_of, since=None, ts: str = "ts") -> DataFrame:
     """Bars of the delta days: from ``since`` (default: the day before ``as_of``) up to ``as_of``.
 
-    The bounds are literal timestamps on ``ts`` so the filter reaches the Parquet scan; when
+    A time of day in either bound is cut off. The bounds are literal timestamps on ``ts`` so the filter reaches the Parquet scan; when
     the bars carry the ``day`` partition column of a stored layer, the same bounds on ``day``
     prune the partitions so other days are never listed or opened. Filtering whole days first does not change
     which bars count, because the newest-fetch rule works within one minute.
     """
-    end = ntz(as_of)
-    start = ntz(since) if since is not None else end - F.expr("INTERVAL 1 DAY")
+    midnight = lambda time: ntz(time).cast("date").cast("timestamp_ntz")
+    end = midnight(as_of)
+    start = midnight(since) if since is not None else end - F.expr("INTERVAL 1 DAY")
     window = (F.col(ts) >= start) & (F.col(ts) < end)
     if "day" in bars.columns:
         window = window & (F.col("day") >= F.to_date(start)) & (F.col("day") < F.to_date(end))

@@ -12,14 +12,16 @@ a retried stage re-reads committed files rather than recomputing the upstream pl
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quoteflow.operators.bars import counted_bars
 from quoteflow.operators.daily import daily_summary, delta_window
 from quoteflow.operators.history import upsert_history
 from quoteflow.operators.mart import latest_mart, with_company
-from quoteflow.operators.payloads import latest_payload_bars, parse_payloads
+from quoteflow.operators.payloads import (
+    accepted_bars, judge_payloads, latest_payload_bars, rejected_fetches,
+)
 from quoteflow.plans.warehouse import Warehouse
+from quoteflow.plans.workspace import stored_once
 from quoteflow.schemas import BARS, PAYLOAD_BARS
 
 
@@ -28,13 +30,14 @@ class CoreExistsError(RuntimeError):
 
 
 class RejectedPayloadsError(RuntimeError):
-    """A strict load found invalid payloads and wrote nothing."""
+    """A strict load found invalid payloads and wrote nothing.
 
-    def __init__(self, fetch_ids, total):
-        self.fetch_ids, self.total = fetch_ids, total
-        shown = ", ".join(str(f) for f in fetch_ids)
-        more = f" and {total - len(fetch_ids)} more" if total > len(fetch_ids) else ""
-        super().__init__(f"{total} payload(s) rejected; fetch_id {shown}{more}")
+    ``rejects`` names every one of them: ``fetch_id, ticker, fetched_at, reason``.
+    """
+
+    def __init__(self, rejects: DataFrame, total: int):
+        self.rejects, self.total = rejects, total
+        super().__init__(f"{total} payload(s) rejected; the error's rejects name every fetch_id")
 
 
 def labelled_core(warehouse: Warehouse) -> DataFrame:
@@ -62,7 +65,8 @@ def full_load(bars: DataFrame, names: DataFrame, warehouse: Warehouse, ties: str
         raise CoreExistsError(f"core history exists under {warehouse.root}; pass overwrite=True")
     warehouse.raw.replace(bars)
     warehouse.names.replace(names)
-    warehouse.core.replace(daily_summary(counted_bars(_raw_bars(warehouse)), ties))
+    summary = daily_summary(counted_bars(_raw_bars(warehouse)), ties)
+    warehouse.core.replace(with_company(summary, names))
     publish_mart(warehouse)
     return labelled_core(warehouse)
 
@@ -80,41 +84,44 @@ def incremental_load(bars: DataFrame, names: DataFrame, warehouse: Warehouse, as
     warehouse.raw.replace(bars)
     warehouse.names.replace(names)
     raw = delta_window(warehouse.raw.read(with_partitions=True), as_of, since)
-    delta = daily_summary(counted_bars(raw.select(*BARS.fieldNames())), ties)
+    summary = daily_summary(counted_bars(raw.select(*BARS.fieldNames())), ties)
+    delta = stored_once(with_company(summary, names), "delta")
+    if delta.isEmpty():
+        return labelled_core(warehouse)
     if mode == "append":
-        changed = warehouse.core.append(delta)
+        warehouse.core.append(delta)
     else:
-        days = delta.select(F.to_date("date").alias("day")).distinct()
-        stored = warehouse.core.read(with_partitions=True).join(days, "day", "left_semi")
-        changed = warehouse.core.replace_partitions(upsert_history(stored, delta))
-    if changed:
-        warehouse.core.compact()
-        publish_mart(warehouse)
+        stored = delta_window(warehouse.core.read(with_partitions=True), as_of, since, ts="date")
+        warehouse.core.replace_partitions(upsert_history(stored.drop("day"), delta))
+    publish_mart(warehouse)
     return labelled_core(warehouse)
 
 
 def load_payloads(payloads: DataFrame, warehouse: Warehouse, on_error: str = "fail") -> DataFrame:
     """Validate payloads and replace raw with their bars; returns raw as stored.
 
-    ``on_error="fail"``: any rejected payload raises ``RejectedPayloadsError`` naming the
-    fetches, and no layer is written. ``on_error="quarantine"``: the rejects are appended to
-    the quarantine layer with their reason and the valid payloads still load.
+    ``on_error="fail"``: any rejected payload raises ``RejectedPayloadsError`` naming all
+    of them, and no layer is written. ``on_error="quarantine"``: the rejects are appended to
+    the quarantine layer, once per fetch, with their reason and the valid payloads still load.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError(f"on_error must be 'fail' or 'quarantine', got {on_error!r}")
-    bars, rejects = parse_payloads(payloads)
-    if on_error == "fail":
-        counted = rejects.agg(F.count(F.lit(1)).alias("n"),
-                              F.slice(F.sort_array(F.collect_list("fetch_id")), 1, 20).alias("ids"))
-        summary = counted.first()
-        if summary.n:
-            raise RejectedPayloadsError(summary.ids, summary.n)
-    else:
-        warehouse.quarantine.append(rejects)
-    warehouse.raw.replace(bars)
+    judged = stored_once(judge_payloads(payloads), "judged-payloads")
+    rejects = rejected_fetches(judged)
+    if on_error == "quarantine":
+        quarantine(rejects, warehouse)
+    elif total := rejects.count():
+        raise RejectedPayloadsError(rejects, total)
+    warehouse.raw.replace(accepted_bars(judged))
     return warehouse.raw.read()
 
 
+def quarantine(rejects: DataFrame, warehouse: Warehouse) -> None:
+    """Set rejected fetches aside, each once however often it is loaded."""
+    known = warehouse.quarantine.read().select("fetch_id")
+    warehouse.quarantine.append(rejects.join(known, "fetch_id", "left_anti"))
+
+
 def payload_full_load(payloads: DataFrame, names: DataFrame, warehouse: Warehouse,
                       overwrite: bool = False) -> DataFrame:
     """Full load from responses: quarantine bad payloads, load the good ones' bars to raw,
@@ -124,16 +131,16 @@ def payload_full_load(payloads: DataFrame, names: DataFrame, warehouse: Warehous
     load_payloads(payloads, warehouse, on_error="quarantine")
     warehouse.names.replace(names)
     current = latest_payload_bars(warehouse.raw.read().select(*PAYLOAD_BARS.fieldNames()))
-    warehouse.core.replace(daily_summary(counted_bars(current)))
+    warehouse.core.replace(with_company(daily_summary(counted_bars(current)), names))
     publish_mart(warehouse)
     return labelled_core(warehouse)
 
 
 def relabel(names: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Make ``names`` the warehouse's company names and republish the mart.
+    """Make ``names`` the warehouse's company names, in all stored history and in the mart.
 
-    Core stores no names, so every past day shows the new name from now on without rewriting
-    history; returns labelled core."""
+    Returns labelled core."""
     warehouse.names.replace(names)
+    warehouse.core.replace_partitions(labelled_core(warehouse))
     publish_mart(warehouse)
     return labelled_core(warehouse)

@@ -4,14 +4,20 @@ the ticker dimension and company labels."""
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.operators import mart as ops
+from quoteflow.plans.warehouse import Warehouse
+from quoteflow.plans.workspace import fresh_root
 from quoteflow.sources import read_day_summaries, read_ticker_updates, read_tickers
 
 MART_AS_OF = "2026-02-13 00:00:00"
 
 
 def latest_mart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each ticker's latest stored day, labelled with the listed company name."""
-    return ops.latest_mart(read_day_summaries(spark, tables_dir), read_tickers(spark, tables_dir))
+    """Publish each ticker's latest stored day, with its listed company name, and read it back."""
+    warehouse = Warehouse(spark, fresh_root(spark, "latest-mart"))
+    warehouse.mart.replace(
+        ops.latest_mart(read_day_summaries(spark, tables_dir), read_tickers(spark, tables_dir))
+    )
+    return warehouse.mart.read()
 
 
 def mart_as_of_job(spark: SparkSession, tables_dir: str, as_of: str = MART_AS_OF) -> DataFrame:

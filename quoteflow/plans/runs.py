@@ -79,12 +79,9 @@ def payload_full_load_job(spark: SparkSession, tables_dir: str, root: str = None
 
 
 def payload_load_job(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
-    """Strict raw load: the raw layer when every payload is valid, else no rows and no write."""
+    """Strict raw load: the raw layer when every payload is valid; otherwise it fails, unwritten."""
     wh = _warehouse(spark, root, "payload-load")
-    try:
-        return loads.load_payloads(read_payloads(spark, tables_dir), wh, on_error="fail")
-    except loads.RejectedPayloadsError:
-        return wh.raw.read()
+    return loads.load_payloads(read_payloads(spark, tables_dir), wh, on_error="fail")
 
 
 def payload_load_quarantine_job(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
@@ -140,10 +137,6 @@ INCREMENTAL_BACKFILL_SQL = _incremental_sql(f"TIMESTAMP '{BACKFILL_FROM}'", keep
 
 PAYLOAD_LOAD_QUARANTINE_SQL = PAYLOAD_PARSE_SQL
 
-PAYLOAD_LOAD_SQL = f"""WITH {_ENTRIES_SQL},{_GOOD_SQL}
-SELECT fetch_id, ticker, ts, open, high, low, close, volume, fetched_at FROM good
-WHERE NOT EXISTS (SELECT 1 FROM fetch_status WHERE reason IS NOT NULL)"""
-
 PAYLOAD_FULL_LOAD_SQL = with_summary_of(
     f"""{_ENTRIES_SQL},{_GOOD_SQL},
 latest AS ({_LATEST_BODY_SQL}),

@@ -1,214 +1,99 @@
-"""Warehouse layers on Parquet: raw bars, core summaries, the mart, names and quarantine.
-
-Every write goes to a new version folder under the layer and becomes visible only when a
-one-line commit record is appended to the layer's log after Spark has committed the files.
-A commit either replaces the whole layer, replaces the partitions it holds (an upsert of
-whole days), or adds to the partitions it holds (an append). A reader resolves the log to
-the exact partition folders that make up the current state and reads only those.
-
-This gives what the loads need from plain Parquet: a failed or interrupted job (a lost
-executor, a killed driver) leaves no commit and so changes nothing; readers never see a
-half-written layer; a daily upsert rewrites only the days it touches; and nothing a caller
-passed in is ever deleted. Old versions stay on storage until an operator removes them.
+"""Warehouse layers as plain Parquet folders: raw bars, core summaries, the mart, names, quarantine.
+
+Each layer is one folder that Spark writes and reads. A full replacement overwrites the folder; an
+upsert overwrites only the days it holds, with Spark's dynamic partition overwrite, and may read
+the layer it writes. Every read lists the folder anew, so readers see the last finished write.
 """
 
-import time
-import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteflow import schemas
 from quoteflow.functions.time import day_of
 
-_LOG = T.StructType([
-    T.StructField("version", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("parts", T.ArrayType(T.StringType())),
-])
-
-FULL, PARTS, APPEND = "full", "parts", "append"
 
-
-@dataclass
+@dataclass(frozen=True)
 class Layer:
-    """One layer: ``schema`` columns, optionally partitioned by ``partitions`` (name -> expr)."""
+    """``schema`` columns, optionally partitioned by ``partitions`` (name -> (expression, type))."""
 
     spark: SparkSession
     path: str
     schema: T.StructType
     partitions: dict = field(default_factory=dict)
-    _log: list = field(default=None, init=False, repr=False)
-
-    # -- commit log -------------------------------------------------------------------
-    def _commits(self):
-        """Commit records, oldest first. Read once, then kept current by this object's own
-        commits: a layer has a single writer."""
-        if self._log is None:
-            try:
-                rows = self.spark.read.schema(_LOG).json(f"{self.path}/_commits").collect()
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                    raise
-                rows = []
-            self._log = sorted(((r.version, r.kind, list(r.parts)) for r in rows))
-        return self._log
+    sort_by: tuple = ("ticker",)
+
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [
+            T.StructField(name, kind) for name, (_, kind) in self.partitions.items()
+        ])
+
+    def _files(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
     def exists(self) -> bool:
-        return bool(self._commits())
-
-    def _state(self):
-        """Map each live partition fragment to the versions that hold its rows."""
-        live = {}
-        for version, kind, parts in self._commits():
-            if kind == FULL:
-                live = {p: [version] for p in parts}
-            elif kind == PARTS:
-                live.update({p: [version] for p in parts})
-            else:
-                for p in parts:
-                    live.setdefault(p, []).append(version)
-        return live
-
-    # -- reading ----------------------------------------------------------------------
-    def _stored_schema(self):
-        extra = [T.StructField(n, T.StringType() if n != "day" else T.DateType()) for n in self.partitions]
-        if "bucket" in self.partitions:
-            extra = [f if f.name != "bucket" else T.StructField("bucket", T.IntegerType()) for f in extra]
-        return T.StructType(self.schema.fields + extra)
+        return self._files() is not None
 
     def read(self, with_partitions: bool = False) -> DataFrame:
-        """The current rows of the layer, with the declared schema."""
-        by_version = {}
-        for part, versions in self._state().items():
-            for v in versions:
-                by_version.setdefault(v, []).append(part)
-        stored = self._stored_schema()
-        frames = []
-        for v, parts in sorted(by_version.items()):
-            base = f"{self.path}/{v}"
-            paths = [f"{base}/{p}" if p else base for p in sorted(parts)]
-            frames.append(self.spark.read.schema(stored).option("basePath", base).parquet(*paths))
-        if not frames:
-            frames = [self.spark.createDataFrame([], stored)]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out if with_partitions else out.select(*self.schema.fieldNames())
-
-    # -- writing ----------------------------------------------------------------------
-    def _write(self, df: DataFrame, kind: str) -> bool:
-        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.path}/{version}"
-        out = df.select(*[
+        """The rows of the layer with the declared schema; none when it was never written."""
+        stored = self._files()
+        if stored is None:
+            stored = self.spark.createDataFrame([], self._stored_schema())
+        return stored if with_partitions else stored.select(*self.schema.fieldNames())
+
+    def _writer(self, df: DataFrame):
+        """Rows shaped for the layer, those of a partition together and sorted within files."""
+        rows = df.select(*[
             (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in self.schema.fields
         ])
-        if self.partitions:
-            out = out.select("*", *[e.alias(n) for n, e in self.partitions.items()])
-            out.write.partitionBy(*self.partitions).parquet(target)
-        else:
-            out.write.parquet(target)
-        parts = self._written_parts(target)
-        if kind != FULL and not parts:
-            return False
-        log = self._commits()
-        record = self.spark.createDataFrame([(version, kind, parts)], _LOG)
-        record.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
-        log.append((version, kind, parts))
-        return True
-
-    def _written_parts(self, target: str):
-        """Partition folders (``day=.../bucket=...``) holding data files under ``target``.
-
-        Listed with the Hadoop file system of the session, one listing per level; without
-        access to it the partition values are read back with Spark instead."""
         names = list(self.partitions)
-        try:
-            jvm = self.spark.sparkContext._jvm
-            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-            root = jvm.org.apache.hadoop.fs.Path(target)
-            fs = root.getFileSystem(conf)
-        except Exception:
-            return self._parts_by_reading(target)
-
-        def has_data(path):
-            return any(
-                st.isFile() and not st.getPath().getName().startswith(("_", "."))
-                for st in fs.listStatus(path)
-            )
-
-        level = [(root, "")]
-        for name in names:
-            deeper = []
-            for path, frag in level:
-                for st in fs.listStatus(path):
-                    child = st.getPath().getName()
-                    if st.isDirectory() and child.startswith(f"{name}="):
-                        deeper.append((st.getPath(), f"{frag}/{child}" if frag else child))
-            level = deeper
-        return sorted(frag for path, frag in level if has_data(path))
-
-    def _parts_by_reading(self, target: str):
-        if not self.partitions:
-            return [] if self.spark.read.schema(self.schema).parquet(target).isEmpty() else [""]
-        names = list(self.partitions)
-        written = self.spark.read.schema(self._stored_schema()).parquet(target).select(*names).distinct()
-        return sorted("/".join(f"{n}={r[n]}" for n in names) for r in written.collect())
-
-    def replace(self, df: DataFrame) -> bool:
-        """Make ``df`` the whole content of the layer."""
-        return self._write(df, FULL)
-
-    def replace_partitions(self, df: DataFrame) -> bool:
-        """Make ``df`` the whole content of every partition it holds; others stay as they are.
+        if names:
+            rows = rows.select("*", *[e.alias(n) for n, (e, _) in self.partitions.items()])
+            rows = rows.hint("rebalance", *names)
+        writer = rows.sortWithinPartitions(*names, *self.sort_by).write
+        return writer.partitionBy(*names) if names else writer
 
-        Returns False, committing nothing, when ``df`` is empty."""
-        return self._write(df, PARTS)
+    def replace(self, df: DataFrame) -> None:
+        """Make ``df`` the whole content of the layer. ``df`` must not read the layer itself."""
+        self._writer(df).option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.path)
 
-    def append(self, df: DataFrame) -> bool:
-        """Add ``df`` to the layer. Returns False, committing nothing, when ``df`` is empty."""
-        return self._write(df, APPEND)
+    def replace_partitions(self, df: DataFrame) -> None:
+        """Make ``df`` the whole content of every partition it holds; others stay as they are."""
+        self._writer(df).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
-    def versions_in_use(self) -> int:
-        """How many version folders the current state is read from."""
-        return len({v for versions in self._state().values() for v in versions})
+    def append(self, df: DataFrame) -> None:
+        """Add ``df`` to the layer."""
+        self._writer(df).mode("append").parquet(self.path)
 
-    def compact(self, max_versions: int = 32) -> bool:
-        """Rewrite the current state as one version once it spans more than ``max_versions``.
 
-        Daily upserts add one version each; compacting keeps reads to a single folder per
-        partition. Returns True when a new version was written."""
-        if self.versions_in_use() <= max_versions:
-            return False
-        return self.replace(self.read())
-
-
-def _day(col: str) -> Column:
-    return day_of(F.col(col))
+def _by_day(column: str) -> dict:
+    return {"day": (day_of(F.col(column)), T.DateType())}
 
 
 class Warehouse:
     """The layers of one warehouse root.
 
     * ``raw``: landed bars (the superset schema of snapshot and payload bars), by day of ``ts``.
-    * ``core``: daily summaries without company names, by day of ``date``.
-    * ``names``: the ticker-to-company dimension that labels core and mart on read.
+    * ``core``: daily summaries with the company names of the load that wrote them, by day.
+    * ``names``: the current ticker-to-company dimension, which labels core and mart on read.
     * ``mart``: each ticker's latest day, replaced as a whole.
-    * ``quarantine``: rejected payloads with their reason, appended per run.
+    * ``quarantine``: rejected payloads with their reason, once per fetch.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.raw = Layer(spark, f"{self.root}/raw", schemas.PAYLOAD_BARS, {"day": _day("ts")})
-        self.core = Layer(spark, f"{self.root}/core", schemas.SUMMARY, {"day": _day("date")})
+        self.raw = Layer(spark, f"{self.root}/raw", schemas.PAYLOAD_BARS, _by_day("ts"), ("ticker", "ts"))
+        self.core = Layer(spark, f"{self.root}/core", schemas.CORE, _by_day("date"))
         self.names = Layer(spark, f"{self.root}/names", schemas.TICKERS)
         self.mart = Layer(spark, f"{self.root}/mart", schemas.MART)
         self.quarantine = Layer(spark, f"{self.root}/quarantine", schemas.QUARANTINE)
-
-    def layer(self, name: str, schema: T.StructType, partitions: dict = None) -> Layer:
-        """A further layer under this root."""
-        return Layer(self.spark, f"{self.root}/{name}", schema, partitions or {})

@@ -9,7 +9,7 @@ an error, because executors cannot read each other's temporary folders. Only a l
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,6 +30,13 @@ def runs_in_one_process(master: str) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, for rows that several steps use."""
+    path = fresh_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_root(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder for one run of a job."""
     return f"{checkpoint_root(spark)}/quoteflow/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -20,14 +20,18 @@ checkpoint, so a restarted stream processes only files it has not seen, and with
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteflow.functions.time import day_of
 from quoteflow.operators.bars import counted_bars
 from quoteflow.operators.daily import daily_summary
 from quoteflow.operators.history import upsert_history
-from quoteflow.operators.payloads import latest_payload_bars, parse_payloads
-from quoteflow.plans.loads import labelled_core, publish_mart
-from quoteflow.plans.warehouse import Warehouse
+from quoteflow.operators.mart import with_company
+from quoteflow.operators.payloads import (
+    accepted_bars, judge_payloads, latest_payload_bars, rejected_fetches,
+)
+from quoteflow.plans.loads import labelled_core, publish_mart, quarantine
+from quoteflow.plans.warehouse import Layer, Warehouse
 from quoteflow.schemas import PAYLOAD_BARS, PAYLOADS
 
 # Tickers are spread over this many buckets inside each day of the current-bars layer, so a
@@ -41,42 +45,41 @@ class StreamWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         super().__init__(spark, root)
         self.buckets = buckets
-        self.raw = self.layer(
-            "current_bars", PAYLOAD_BARS,
-            {"day": day_of(F.col("ts")), "bucket": F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int")},
+        self.raw = Layer(
+            spark, f"{self.root}/current_bars", PAYLOAD_BARS,
+            {
+                "day": (day_of(F.col("ts")), T.DateType()),
+                "bucket": (F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int"), T.IntegerType()),
+            },
         )
 
 
 def refresh_batch(batch: DataFrame, warehouse: StreamWarehouse) -> None:
     """Fold one micro-batch of landed payload rows into the warehouse."""
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    judged = judge_payloads(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bars, rejects = parse_payloads(batch)
-        seen = warehouse.quarantine.read().select("fetch_id")
-        warehouse.quarantine.append(rejects.join(seen, "fetch_id", "left_anti"))
-
-        keyed = bars.select(
-            "*",
-            day_of(F.col("ts")).alias("day"),
-            F.pmod(F.xxhash64("ticker"), F.lit(warehouse.buckets)).cast("int").alias("bucket"),
-        )
+        quarantine(rejected_fetches(judged), warehouse)
+        bars = accepted_bars(judged)
+        if bars.isEmpty():
+            return
+        keyed = bars.select("*", *[e.alias(n) for n, (e, _) in warehouse.raw.partitions.items()])
         parts = keyed.select("day", "bucket").distinct()
         stored = warehouse.raw.read(with_partitions=True).join(parts, ["day", "bucket"], "left_semi")
         merged = latest_payload_bars(
             stored.select(*PAYLOAD_BARS.fieldNames()).unionByName(bars.select(*PAYLOAD_BARS.fieldNames()))
         )
-        if not warehouse.raw.replace_partitions(merged):
-            return
+        warehouse.raw.replace_partitions(merged)
 
         touched = keyed.select("ticker", "day").distinct()
         day_bars = warehouse.raw.read(with_partitions=True).join(touched, ["ticker", "day"], "left_semi")
         fresh = daily_summary(counted_bars(day_bars.drop("day", "bucket")))
         days = touched.select("day").distinct()
         stored_core = warehouse.core.read(with_partitions=True).join(days, "day", "left_semi")
-        warehouse.core.replace_partitions(upsert_history(stored_core, fresh))
+        named = with_company(fresh, warehouse.names.read())
+        warehouse.core.replace_partitions(upsert_history(stored_core.drop("day"), named))
         publish_mart(warehouse)
     finally:
-        batch.unpersist()
+        judged.unpersist()
 
 
 def stream_load(spark: SparkSession, landing: str, names: DataFrame, warehouse: StreamWarehouse,

@@ -3,13 +3,16 @@
 import datetime as dt
 import json
 import os
+from types import SimpleNamespace
 
 import pytest
 
 from quoteflow import schemas
+from quoteflow.operators.daily import daily_delta
 from quoteflow.operators.payloads import duplicate_keys, parse_payloads
 from quoteflow.plans import loads
 from quoteflow.plans.warehouse import Warehouse
+from quoteflow.plans.workspace import checkpoint_root, runs_in_one_process
 from tests.test_edge_cases import edge_bars
 
 FETCHED = dt.datetime(2024, 1, 2, 10)
@@ -46,6 +49,16 @@ VARIANTS = {
     15: (json.dumps({"Time Series (1min)": {"2024-01-02 09:30:00": _bar(v="1.5")}}), "invalid_bar"),
     16: (json.dumps({"Time Series (1min)": {"2024-01-02 09:30:00": {"1. open": "1"}}}), "invalid_bar"),
     17: (json.dumps(GOOD) + " trailing", "not_json"),
+    18: (json.dumps(GOOD) + "] junk", "not_json"),
+    19: (str(GOOD), "not_json"),
+    20: (json.dumps(GOOD)[:-1] + ', "other": NaN}', "not_json"),
+    21: (json.dumps({"Time Series (1min)": json.dumps(GOOD["Time Series (1min)"])}), "no_series"),
+    22: (json.dumps({"Time Series (1min)": {"2024-01-02 09:30:00": json.dumps(_bar())}}), "invalid_bar"),
+    23: (json.dumps({"Time Series (1min)": {"2024-01-02 09:30:00": _bar(v="10\n")}}), "invalid_bar"),
+    24: (json.dumps({"Time Series (1min)": {"2024-01-02 09:30:00\n": _bar()}}), "invalid_bar"),
+    25: (json.dumps({"Time Series (1min)": {"2024-01-02 09:30:00": _bar(v="7")}})
+         .replace('"5. volume": "7"', '"5. volume": "7", "5. volume": "8"'), None),
+    **{fid: ("quota reached", "not_json") for fid in range(100, 130)},
 }
 
 
@@ -66,7 +79,7 @@ def test_valid_payloads_flatten_to_typed_bars(payloads):
     bars, _ = parse_payloads(payloads)
     got = {(r.fetch_id, r.ts.minute): (r.open, r.volume) for r in bars.collect()}
     assert got == {(1, 31): (101.0, 500), (1, 30): (100.0, 300), (2, 30): (1.0, 9),
-                   (3, 30): (1.25, 12345678901)}
+                   (3, 30): (1.25, 12345678901), (25, 30): (1.0, 8)}
 
 
 def test_repeated_keys_are_reported(payloads):
@@ -134,10 +147,13 @@ def test_strict_payload_load_writes_nothing_on_a_bad_payload(spark, warehouse, p
     before = warehouse.raw.read().count()
     with pytest.raises(loads.RejectedPayloadsError) as err:
         loads.load_payloads(payloads, warehouse, on_error="fail")
-    assert err.value.total == sum(1 for _, r in VARIANTS.values() if r)
+    bad = {fid for fid, (_, reason) in VARIANTS.items() if reason}
+    assert err.value.total == len(bad) == err.value.rejects.count()
+    assert {r.fetch_id for r in err.value.rejects.collect()} == bad
     assert warehouse.raw.read().count() == before == 0
     raw = loads.load_payloads(payloads, warehouse, on_error="quarantine")
-    assert raw.count() == 4
+    assert raw.count() == 5
+    loads.load_payloads(payloads, warehouse, on_error="quarantine")
     assert warehouse.quarantine.read().count() == err.value.total
 
 
@@ -149,13 +165,36 @@ def test_raw_snapshot_replaces_every_earlier_day(spark, warehouse):
     assert days == {2} and warehouse.raw.read().count() == bars.where("ts < '2024-01-03'").count()
 
 
-def test_compaction_keeps_the_layer_contents(spark, warehouse):
+def test_raw_snapshot_leaves_one_file_a_day_and_no_earlier_files(spark, warehouse):
     bars = edge_bars(spark)
-    for day in (2, 3):
-        warehouse.raw.replace_partitions(bars.where(f"day(ts) = {day}"))
-    warehouse.raw.append(bars.where("ticker = 'AAA'"))
-    before = sorted(map(tuple, warehouse.raw.read().collect()), key=repr)
-    assert warehouse.raw.versions_in_use() == 3
-    assert warehouse.raw.compact(max_versions=1)
-    assert warehouse.raw.versions_in_use() == 1
-    assert sorted(map(tuple, warehouse.raw.read().collect()), key=repr) == before
+    reader = Warehouse(spark, warehouse.root)
+    for _ in range(2):
+        warehouse.raw.replace(bars)
+    files = [os.path.join(d, f) for d, _, names in os.walk(f"{warehouse.root}/raw") for f in names
+             if f.endswith(".parquet")]
+    assert len(files) == bars.selectExpr("to_date(ts) AS day").distinct().count()
+    assert reader.raw.read().count() == bars.count()
+    warehouse.raw.replace(bars.where("ticker = 'AAA'"))
+    assert {r.ticker for r in reader.raw.read().collect()} == {"AAA"}
+
+
+def test_stored_core_carries_company_names_and_relabel_rewrites_them(spark, warehouse):
+    _loaded(spark, warehouse)
+    stored = lambda: {r.company for r in warehouse.core.read().where("ticker = 'AAA'").collect()}
+    assert stored() == {"Alpha"}
+    loads.relabel(spark.createDataFrame([("AAA", "New")], schemas.TICKERS), warehouse)
+    assert stored() == {"New"} and warehouse.core.read().count() == 9
+
+
+def test_a_time_of_day_in_the_run_date_gives_the_whole_day(spark):
+    bars = edge_bars(spark)
+    plain, timed = (daily_delta(bars, as_of) for as_of in ("2024-01-04", "2024-01-04 13:00:00"))
+    assert sorted(plain.collect()) == sorted(timed.collect()) and plain.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    assert runs_in_one_process("local[8]") and not runs_in_one_process("local-cluster[3,2,1024]")
+    session = SimpleNamespace(sparkContext=SimpleNamespace(
+        master="spark://host:7077", getCheckpointDir=lambda: None, getConf=dict))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
