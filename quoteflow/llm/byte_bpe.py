@@ -1,9 +1,9 @@
 """Byte-level BPE: texts to token ids and back.
 
 Encoding takes three steps on the partitions as they are, without a shuffle. Blocks of documents
-are written as sequences of numbered distinct words; Spark's higher-order functions fold the
-ranked merges over the bytes of each distinct word, looking ranks up in a literal map; the words'
-ids are then put in the documents' places. Decoding concatenates the tokens' bytes.
+are written as sequences of numbered words, with those words that no earlier block of the partition
+had; Spark's higher-order functions fold the ranked merges over the bytes of each such word, looking
+ranks up in a literal map; the words' ids are then put in the documents' places. Decoding concatenates the tokens' bytes.
 """
 
 import base64
@@ -32,7 +32,7 @@ _RANK_MAPS = 1 << 14
 _NO_MERGE = 1 << 30
 
 _BLOCKS = (
-    "doc_ids array<bigint>, word_counts array<int>, word_numbers binary, "
+    "starts_anew boolean, doc_ids array<bigint>, word_counts array<int>, word_numbers binary, "
     "words array<string>, long_words array<array<int>>"
 )
 
@@ -79,26 +79,36 @@ def _word_blocks(ranks: dict[bytes, int]):
         merge_loop = tiktoken.Encoding(
             "ranks", pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens={}
         )
-        block = _Block(merge_loop)
+        block = _Blocks(merge_loop)
         for doc_id, text in columns_in_rows(batches, "doc_id", "text"):
             block.add(doc_id, text)
             if block.chars >= BLOCK_CHARS:
                 yield block.finish()
-                block = _Block(merge_loop)
         if block.doc_ids:
             yield block.finish()
 
     return blocks
 
 
-class _Block:
-    """Documents as numbers of distinct words; long words have negative numbers."""
+class _Blocks:
+    """Documents as numbers of words; long words have negative numbers.
+
+    Numbers hold for all blocks until the words are too many to remember; then they start anew.
+    """
 
     def __init__(self, merge_loop: tiktoken.Encoding):
         self.merge_loop = merge_loop
-        self.doc_ids, self.sequences, self.chars = [], [], 0
-        self.numbers, self.long_words = {}, []
         self.chunks = ChunkCache(self._number_words)
+        self._start_anew()
+
+    def _start_anew(self) -> None:
+        self.starts_anew, self.numbers, self.n_long = True, {}, 0
+        self.chunks.clear()
+        self._next_block()
+
+    def _next_block(self) -> None:
+        self.doc_ids, self.sequences, self.chars = [], [], 0
+        self.words, self.long_words = [], []
 
     def _number_words(self, chunk: str) -> bytes:
         return np.array([self._number(word) for word in PIECE.findall(chunk)], "<i4").tobytes()
@@ -107,44 +117,53 @@ class _Block:
         if word not in self.numbers:
             if len(word.encode()) > MAX_FOLDED_BYTES:
                 self.long_words.append(self.merge_loop.encode_ordinary(word))
-                self.numbers[word] = -len(self.long_words)
+                self.n_long += 1
+                self.numbers[word] = -self.n_long
             else:
-                self.numbers[word] = len(self.numbers) - len(self.long_words)
+                self.words.append(word.encode().decode("latin-1"))
+                self.numbers[word] = len(self.numbers) - self.n_long
         return self.numbers[word]
 
     def add(self, doc_id: int | None, text: str) -> None:
-        if len(self.chunks) > MAX_REMEMBERED:
-            self.chunks.clear()
         self.doc_ids.append(doc_id)
         self.sequences.append(self.chunks.encode_text(text))
         self.chars += len(text) + 1
 
     def finish(self) -> pa.RecordBatch:
-        words = [w.encode().decode("latin-1") for w, n in self.numbers.items() if n >= 0]
         counts = [len(sequence) // 4 for sequence in self.sequences]
-        return pa.RecordBatch.from_arrays(
+        block = pa.RecordBatch.from_arrays(
             [
+                pa.array([self.starts_anew]),
                 pa.array([self.doc_ids], pa.list_(pa.int64())),
                 pa.array([counts], pa.list_(pa.int32())),
                 pa.array([b"".join(self.sequences)], pa.binary()),
-                pa.array([words], pa.list_(pa.string())),
+                pa.array([self.words], pa.list_(pa.string())),
                 pa.array([self.long_words], pa.list_(pa.list_(pa.int32()))),
             ],
-            ["doc_ids", "word_counts", "word_numbers", "words", "long_words"],
+            ["starts_anew", "doc_ids", "word_counts", "word_numbers", "words", "long_words"],
         )
+        self.starts_anew = False
+        if len(self.chunks) > MAX_REMEMBERED:
+            self._start_anew()
+        else:
+            self._next_block()
+        return block
 
 
 def _documents_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
         for row in range(batch.num_rows):
             column = {name: batch.column(name)[row] for name in batch.schema.names}
-            ids, lengths = [], []
+            if column["starts_anew"].as_py():
+                known = {}
             for name in ("words", "long_words"):
                 lists = column[name].values
-                ids.append(lists.flatten().to_numpy(zero_copy_only=False))
-                lengths.append(lists.value_lengths().to_numpy(zero_copy_only=False))
-            short = len(lengths[0])
-            ids, lengths = np.concatenate(ids).astype("<u4"), np.concatenate(lengths).astype(np.int64)
+                new = (lists.flatten().to_numpy(zero_copy_only=False).astype("<u4"),
+                       lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+                known[name] = tuple(map(np.concatenate, zip(known[name], new))) if name in known else new
+            short = len(known["words"][1])
+            ids, lengths = map(np.concatenate, zip(known["words"], known["long_words"]))
             starts = np.cumsum(lengths) - lengths
             numbers = np.frombuffer(column["word_numbers"].as_py(), "<i4")
             numbers = np.where(numbers < 0, short - 1 - numbers, numbers)

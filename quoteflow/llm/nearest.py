@@ -148,7 +148,9 @@ def nearest(
 
 def _matrix(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     found = rows.select("vec_id", "vector").toPandas()
-    return found["vec_id"].to_numpy(np.int64), np.array(found["vector"].tolist(), float).reshape(len(found), -1)
+    return found["vec_id"].to_numpy(np.int64), (
+        np.array(found["vector"].tolist(), float) if len(found) else np.zeros((0, 0))
+    )
 
 
 def _calibrate(tree: Tree, candidates: DataFrame, queries: DataFrame, k: int, wanted: float) -> int:
