@@ -21,9 +21,9 @@ from quoteflow.llm.pretokens import MAX_REMEMBERED, columns_in_rows
 from quoteflow.llm.tables import keep, read_table, text_or_empty, without_ids
 
 SHINGLE_WORDS = 5
-#: Agreement of the signatures of two texts that are 0.8 alike: 0.8, give or take 0.018.
+#: Agreement of the signatures of two texts that are 0.8 alike: 0.8, give or take 0.020.
 MIN_AGREEMENT = 0.79
-COORDINATES = 512
+COORDINATES = 384
 #: Texts that are 0.8 alike share none of 24 bands of 5 coordinates once in 14,000 cases.
 BANDS, BAND_WIDTH = 24, 5
 #: Texts of a band's bucket that are compared in one piece.
@@ -70,7 +70,7 @@ def signatures(weighted: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     cells = np.concatenate([np.ceil(w) for w in weights] or [[]]).astype(np.int64)
     total = np.array([w.sum() for w in weights])
     with np.errstate(divide="ignore"):
-        deadline = COORDINATES * (np.log(COORDINATES) + 2) / total
+        deadline = COORDINATES * (np.log(COORDINATES) + 1) / total
     owner = np.repeat(np.repeat(np.arange(len(weighted)), [len(w) for w in weights]), cells)
     cell = np.arange(len(owner)) - np.repeat(np.cumsum(cells) - cells, cells)
     room = np.repeat(np.concatenate(weights or [[]]), cells) - cell
