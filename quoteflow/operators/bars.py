@@ -91,14 +91,15 @@ def late_bars(bars: DataFrame, lag_days: int = 2) -> DataFrame:
     )
 
 
-def ticker_day_gaps(counted: DataFrame) -> DataFrame:
+def ticker_day_gaps(bars: DataFrame) -> DataFrame:
     """Trading days strictly inside a ticker's first and last day on which it has no bar.
 
-    A trading day is a day on which any ticker has a counted bar. Each ticker's calendar is
+    A trading day is a day on which any ticker has a bar; copies and revisions of bars do not
+    matter here, so the landed rows serve as they are. Each ticker's calendar is
     generated from its own range with ``sequence``, so only equi-joins are needed; the set of
     trading days is bounded by the calendar, not by the data volume.
     """
-    ticker_days = counted.select(*DAY_KEY).distinct()
+    ticker_days = with_date(bars.select("ticker", "ts")).select(*DAY_KEY).distinct()
     trading_days = ticker_days.select("date").distinct()
     inside = (
         ticker_days.groupBy("ticker")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.prices import pct_open_close
-from quoteflow.operators.bars import DAY_KEY, MINUTE_KEY, counted_bars
+from quoteflow.operators.bars import DAY_KEY, MINUTE_KEY, counted_bars, with_date
 from quoteflow.functions.time import ntz
 from quoteflow.schemas import BAR_COLUMNS
 
@@ -95,6 +95,18 @@ def extreme_times(stats: DataFrame, measure: str) -> DataFrame:
     )
 
 
+def _days_with_ties(stats: DataFrame) -> DataFrame:
+    """One row per ticker-day with its statistics and, in each interval column, the set of all
+    times of that extreme. A set holds at most the minutes of one day."""
+    return stats.groupBy(*DAY_KEY).agg(
+        *[F.any_value(c).alias(c) for c in _DAY_STATS if c != "date"],
+        *[
+            F.collect_set(F.when(F.col(m) == F.col(day_col), F.col("ts"))).alias(name)
+            for m, (day_col, _, name) in EXTREMES.items()
+        ],
+    )
+
+
 def legacy_peak_times(stats: DataFrame) -> DataFrame:
     """Distinct times whose volume equals the peak volume of any day of the same ticker.
 
@@ -131,38 +143,27 @@ def daily_summary(counted: DataFrame, ties: str = "earliest") -> DataFrame:
         )
         return days.select(*_summary_row())
 
-    days = _day_rows(stats)
-    peak = (
-        extreme_times(stats, "volume").select(*MINUTE_KEY)
-        if ties == "all"
-        else legacy_peak_times(stats)
-    ).withColumnRenamed("ts", "max_volume_interval")
-    high = extreme_times(stats, "high").select(*DAY_KEY, F.col("ts").alias("high_interval"))
-    low = extreme_times(stats, "low").select(*DAY_KEY, F.col("ts").alias("low_interval"))
-    return (
-        days.join(peak, DAY_KEY).join(high, DAY_KEY).join(low, DAY_KEY).select(*_summary_row())
-    )
+    days = _days_with_ties(stats)
+    tied = [name for _, _, name in EXTREMES.values()]
+    if ties == "legacy":
+        peaks = legacy_peak_times(stats).withColumnRenamed("ts", "max_volume_interval")
+        days = days.drop("max_volume_interval").join(peaks, DAY_KEY)
+        tied.remove("max_volume_interval")
+    for name in tied:
+        days = days.withColumn(name, F.explode(name))
+    return days.select(*_summary_row())
 
 
 def tie_counts(counted: DataFrame) -> DataFrame:
     """Per ticker-day, how many tied extreme times there are and how many rows the tie modes give."""
     stats = bar_day_stats(counted)
-    flags = stats.groupBy(*MINUTE_KEY).agg(
-        *[
-            F.max((F.col(m) == F.col(day_col)).cast("int")).alias(f"_{m}")
-            for m, (day_col, _, _) in EXTREMES.items()
-        ]
-    )
-    legacy = legacy_peak_times(stats).withColumn("_legacy", F.lit(1))
+    legacy = legacy_peak_times(stats).groupBy(*DAY_KEY).agg(F.count("ts").alias("n_legacy_peak"))
+    names = {"n_peak": "max_volume_interval", "n_high": "high_interval", "n_low": "low_interval"}
     counts = (
-        flags.join(legacy, MINUTE_KEY, "left")
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.coalesce(F.sum("_volume"), F.lit(0)).cast("bigint").alias("n_peak"),
-            F.coalesce(F.sum("_high"), F.lit(0)).cast("bigint").alias("n_high"),
-            F.coalesce(F.sum("_low"), F.lit(0)).cast("bigint").alias("n_low"),
-            F.coalesce(F.sum("_legacy"), F.lit(0)).cast("bigint").alias("n_legacy_peak"),
-        )
+        _days_with_ties(stats)
+        .select(*DAY_KEY, *[F.size(times).cast("bigint").alias(n) for n, times in names.items()])
+        .join(legacy, DAY_KEY, "left")
+        .fillna(0, ["n_legacy_peak"])
     )
     return counts.select(
         "ticker", "date", "n_peak", "n_high", "n_low", "n_legacy_peak",
@@ -171,6 +172,32 @@ def tie_counts(counted: DataFrame) -> DataFrame:
     )
 
 
+def last_days(bars: DataFrame) -> DataFrame:
+    """The landed bars of each ticker's last day only."""
+    dated = with_date(bars)
+    last = dated.groupBy("ticker").agg(F.max("date").alias("date"))
+    return dated.join(last, DAY_KEY, "left_semi").select(*bars.columns)
+
+
+def daily_movers(summary: DataFrame, names: DataFrame, places: int = 5) -> DataFrame:
+    """Per day the tickers that fell most and those that rose most between open and close.
+
+    ``diff_exchange`` is positive when the price fell. Equal moves go by ticker. Spark limits each
+    day's rows before the shuffle, so a day's other tickers never meet in one task.
+    """
+    move = F.col("diff_exchange")
+    strongest = Window.partitionBy("date", "side").orderBy(F.abs(move).desc(), "ticker")
+    return (
+        summary.where(move != 0)
+        .withColumn("side", F.when(move > 0, "fall").otherwise("rise"))
+        .withColumn("place", F.row_number().over(strongest))
+        .where(F.col("place") <= places)
+        .join(names.select("ticker", "company"), "ticker", "left")
+        .select("date", "side", F.col("place").cast("bigint"), "ticker", "company", "day_open",
+                "day_close", "diff_exchange", "day_volume")
+    )
+
+
 def open_close_diff(summary: DataFrame) -> DataFrame:
     """Opening and closing price of each ticker-day and their percent difference."""
     return summary.select(
@@ -181,10 +208,11 @@ def open_close_diff(summary: DataFrame) -> DataFrame:
 def delta_window(bars: DataFrame, as_of, since=None, ts: str = "ts") -> DataFrame:
     """Bars of the delta days: from ``since`` (default: the day before ``as_of``) up to ``as_of``.
 
-    A time of day in either bound is cut off. The bounds are literal timestamps on ``ts`` so the filter reaches the Parquet scan; when
-    the bars carry the ``day`` partition column of a stored layer, the same bounds on ``day``
-    prune the partitions so other days are never listed or opened. Filtering whole days first does not change
-    which bars count, because the newest-fetch rule works within one minute.
+    A time of day in either bound is cut off. The bounds are literal timestamps on ``ts`` so the
+    filter reaches the Parquet scan; when the bars carry the ``day`` partition column of a stored
+    layer, the same bounds on ``day`` prune the partitions so other days are never listed or
+    opened. Filtering whole days first does not change which bars count, because the
+    newest-fetch rule works within one minute.
     """
     midnight = lambda time: ntz(time).cast("date").cast("timestamp_ntz")
     end = midnight(as_of)
@@ -198,4 +226,3 @@ def delta_window(bars: DataFrame, as_of, since=None, ts: str = "ts") -> DataFram
 def daily_delta(bars: DataFrame, as_of, since=None, ties: str = "earliest") -> DataFrame:
     """Summaries of the delta days only, as a daily or backfill load computes them."""
     return daily_summary(counted_bars(delta_window(bars, as_of, since)), ties)
-

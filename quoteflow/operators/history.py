@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteflow.functions.prices import pct_open_close
 from quoteflow.schemas import CORE_COLUMNS, INTERVAL_COLUMNS
 
 KEY = ["ticker", "date"]
@@ -58,6 +59,20 @@ def history_duplicates(history: DataFrame) -> DataFrame:
     )
 
 
+def price_changes(history: DataFrame) -> DataFrame:
+    """Each day's close against that of the ticker's previous day in the history.
+
+    ``close_diff`` is a percentage of the previous close and positive when the price fell. The
+    history has one row per ticker and day, so a ticker's window is as long as its calendar.
+    """
+    before = Window.partitionBy("ticker").orderBy("date")
+    return history.select(
+        "ticker", "date", "company", "day_close",
+        F.lag("date").over(before).alias("previous_date"),
+        F.lag("day_close").over(before).alias("previous_close"),
+    ).withColumn("close_diff", pct_open_close("previous_close", "day_close"))
+
+
 def reconcile_history(stored: DataFrame, computed: DataFrame) -> DataFrame:
     """Compare stored days with the same days recomputed; ``matches`` is a null-safe equality."""
     s = stored.select(*KEY, *[F.col(c).alias(f"s_{c}") for c in RECONCILED])

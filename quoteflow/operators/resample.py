@@ -6,7 +6,7 @@ day group on the ticker-day partitioning of the counted bars and need no shuffle
 months are built from daily bars, so only one row per ticker and day is shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.time import RESOLUTIONS, bucket_start
@@ -50,3 +50,36 @@ def resample(counted: DataFrame, resolution: str) -> DataFrame:
         out = _roll(minutes, DAY_KEY + ["bucket_start"], "ts", "ts", "open", "close",
                     F.count(F.lit(1)))
     return out.select("ticker", "bucket_start", *_OHLC)
+
+
+def gapless_minutes(counted: DataFrame) -> DataFrame:
+    """One-minute bars without gaps from a ticker's first to its last traded minute of each day.
+
+    A minute without trades has volume 0 and, as all its prices, the last close before it on that
+    day. Each traded minute brings forth the empty ones up to the next, so nothing is joined and
+    the ticker-day partitioning of the counted bars serves throughout.
+    """
+    day = Window.partitionBy(*DAY_KEY).orderBy("bucket_start")
+    minute = F.expr("INTERVAL 1 MINUTE")
+    traded = _roll(
+        counted.withColumn("bucket_start", bucket_start(F.col("ts"), "1 minute")),
+        DAY_KEY + ["bucket_start"], "ts", "ts", "open", "close", F.count(F.lit(1)),
+    )
+    up_to_next = F.sequence(
+        F.col("bucket_start"),
+        F.coalesce(F.lead("bucket_start").over(day) - minute, F.col("bucket_start")),
+        minute,
+    )
+    filled = traded.select(
+        "*",
+        F.last("close", ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, 0)).alias("_last"),
+        up_to_next.alias("_minutes"),
+    ).select("*", F.posexplode("_minutes").alias("_pos", "minute"))
+    is_traded = F.col("_pos") == 0
+    return filled.select(
+        "ticker", "minute",
+        *[F.when(is_traded, F.col(c)).otherwise(F.col("_last")).alias(c)
+          for c in ("open", "high", "low", "close")],
+        F.when(is_traded, F.col("volume")).otherwise(F.lit(0)).alias("volume"),
+        is_traded.alias("traded"),
+    )

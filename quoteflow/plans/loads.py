@@ -12,6 +12,7 @@ a retried stage re-reads committed files rather than recomputing the upstream pl
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quoteflow.operators.bars import counted_bars
 from quoteflow.operators.daily import daily_summary, delta_window
@@ -136,6 +137,23 @@ def payload_full_load(payloads: DataFrame, names: DataFrame, warehouse: Warehous
     return labelled_core(warehouse)
 
 
+def replay_nightly_loads(payloads: DataFrame, names: DataFrame, warehouse: Warehouse,
+                         run_hour: int = 1) -> DataFrame:
+    """Core as nightly loads leave it that each add only the day before; returns it as stored.
+
+    The run for a day starts at ``run_hour`` on the next day and sees what has landed before. Which
+    responses a run sees depends only on a bar's day, so all runs are one filter and one summary.
+    """
+    judged = stored_once(judge_payloads(payloads), "judged-payloads")
+    quarantine(rejected_fetches(judged), warehouse)
+    run_at = F.to_date("ts").cast("timestamp_ntz") + F.make_dt_interval(F.lit(1), F.lit(run_hour))
+    seen = latest_payload_bars(accepted_bars(judged.where(F.col("landed_at") < run_at)))
+    warehouse.names.replace(names)
+    warehouse.core.replace(with_company(daily_summary(counted_bars(seen)), names))
+    publish_mart(warehouse)
+    return warehouse.core.read()
+
+
 def relabel(names: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Make ``names`` the warehouse's company names, in all stored history and in the mart.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.operators import payloads as ops
-from quoteflow.sources import read_payloads
+from quoteflow.plans.workspace import stored_once
+from quoteflow.sources import read_payloads, read_tickers
 
 
 def payload_parse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,6 +30,12 @@ def payload_duplicate_keys_job(spark: SparkSession, tables_dir: str) -> DataFram
     return ops.duplicate_keys(read_payloads(spark, tables_dir))
 
 
+def feed_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the quote service delivers each ticker, to find those that go stale."""
+    fetches = ops.fetch_outcomes(ops.judge_payloads(read_payloads(spark, tables_dir)))
+    return ops.feed_health(stored_once(fetches, "fetch-outcomes"), read_tickers(spark, tables_dir))
+
+
 _SERIES = "'$.\"Time Series (1min)\"'"
 
 # Payload rows with their outer structure checked and, where sound, the series object.
@@ -98,3 +105,18 @@ PAYLOAD_LATEST_BARS_SQL = f"WITH {_ENTRIES_SQL},{_GOOD_SQL}{_LATEST_BODY_SQL}"
 PAYLOAD_DUPLICATE_KEYS_SQL = f"""WITH {_ENTRIES_SQL}
 SELECT fetch_id, any_value(ticker) AS ticker, key AS key_text, count(*) AS occurrences
 FROM entries GROUP BY fetch_id, key HAVING count(*) > 1"""
+
+FEED_HEALTH_SQL = f"""WITH {_ENTRIES_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY fetched_at, fetch_id) AS n FROM fetch_status
+),
+last_valid AS (SELECT ticker, max(n) AS n FROM ranked WHERE reason IS NULL GROUP BY ticker),
+names AS (SELECT ticker FROM tickers UNION SELECT ticker FROM payloads)
+SELECT a.ticker, count(r.n) AS fetches, count(r.reason) AS rejected,
+       max(r.fetched_at) FILTER (r.reason IS NULL) AS last_valid_at,
+       (SELECT max(t.ts) FROM typed t JOIN fetch_status s ON s.fetch_id = t.fetch_id
+        WHERE s.reason IS NULL AND t.ticker = a.ticker) AS last_bar_ts,
+       count(r.reason) FILTER (r.n > coalesce(v.n, 0)) AS failing,
+       arg_max(r.reason, r.n) FILTER (r.reason IS NOT NULL) AS last_reason
+FROM names a LEFT JOIN ranked r ON r.ticker = a.ticker LEFT JOIN last_valid v ON v.ticker = a.ticker
+GROUP BY a.ticker"""

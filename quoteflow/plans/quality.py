@@ -30,7 +30,7 @@ def late_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ticker_day_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trading days inside a ticker's range on which it has no bar."""
-    return ops.ticker_day_gaps(ops.counted_bars(read_bars(spark, tables_dir)))
+    return ops.ticker_day_gaps(read_bars(spark, tables_dir))
 
 
 def bar_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

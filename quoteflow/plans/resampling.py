@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.operators.bars import counted_bars
-from quoteflow.operators.resample import resample
+from quoteflow.operators.resample import gapless_minutes, resample
 from quoteflow.plans.oracle import with_counted
 from quoteflow.sources import read_bars
 
@@ -47,6 +47,11 @@ def bars_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _job(spark, tables_dir, "monthly")
 
 
+def bars_gapless_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute bars with the minutes between trades filled in, for charts and models."""
+    return gapless_minutes(counted_bars(read_bars(spark, tables_dir)))
+
+
 def resample_sql(bucket: str) -> str:
     """Reference statement for one resolution; ``bucket`` is a DuckDB expression over ``ts``."""
     return with_counted(f"""
@@ -68,3 +73,24 @@ BARS_HOURLY_SQL = resample_sql("date_trunc('hour', ts)")
 BARS_DAILY_SQL = resample_sql("date_trunc('day', ts)")
 BARS_WEEKLY_SQL = resample_sql("date_trunc('week', ts)")
 BARS_MONTHLY_SQL = resample_sql("date_trunc('month', ts)")
+
+BARS_GAPLESS_SQL = f"""
+WITH traded AS ({resample_sql("date_trunc('minute', ts)")}),
+days AS (
+  SELECT ticker, CAST(bucket_start AS DATE) AS d, min(bucket_start) AS a, max(bucket_start) AS b
+  FROM traded GROUP BY 1, 2
+),
+minutes AS (SELECT ticker, d, unnest(generate_series(a, b, INTERVAL 1 MINUTE)) AS minute FROM days),
+priced AS (
+  SELECT m.ticker, m.minute, t.* EXCLUDE (ticker), last_value(t.close IGNORE NULLS) OVER (
+    PARTITION BY m.ticker, m.d ORDER BY m.minute ROWS UNBOUNDED PRECEDING) AS carried
+  FROM minutes m LEFT JOIN traded t ON t.ticker = m.ticker AND t.bucket_start = m.minute
+)
+SELECT ticker, minute,
+       CASE WHEN n_bars IS NULL THEN carried ELSE open END AS open,
+       CASE WHEN n_bars IS NULL THEN carried ELSE high END AS high,
+       CASE WHEN n_bars IS NULL THEN carried ELSE low END AS low,
+       CASE WHEN n_bars IS NULL THEN carried ELSE close END AS close,
+       CASE WHEN n_bars IS NULL THEN 0 ELSE volume END AS volume,
+       n_bars IS NOT NULL AS traded
+FROM priced"""

@@ -78,6 +78,12 @@ def payload_full_load_job(spark: SparkSession, tables_dir: str, root: str = None
                                    wh, overwrite=True)
 
 
+def nightly_load_replay_job(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
+    """Core history as the scheduled nightly loads would have built it from what had landed."""
+    wh = _warehouse(spark, root, "nightly-replay")
+    return loads.replay_nightly_loads(read_payloads(spark, tables_dir), read_tickers(spark, tables_dir), wh)
+
+
 def payload_load_job(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
     """Strict raw load: the raw layer when every payload is valid; otherwise it fails, unwritten."""
     wh = _warehouse(spark, root, "payload-load")
@@ -144,6 +150,18 @@ counted AS (SELECT ticker, ts, open, high, low, close, volume FROM latest)""",
     _LABELLED,
 )
 
+NIGHTLY_LOAD_REPLAY_SQL = with_summary_of(
+    f"""{_ENTRIES_SQL},{_GOOD_SQL},
+landings AS (SELECT fetch_id, min(landed_at) AS landed_at FROM payloads GROUP BY fetch_id),
+counted AS (
+  SELECT g.ticker, g.ts, g.open, g.high, g.low, g.close, g.volume
+  FROM good g JOIN landings l ON l.fetch_id = g.fetch_id
+  WHERE l.landed_at < date_trunc('day', g.ts) + INTERVAL 25 HOUR
+  QUALIFY row_number() OVER (PARTITION BY g.ticker, g.ts ORDER BY g.fetched_at DESC, g.fetch_id DESC) = 1
+)""",
+    _LABELLED,
+)
+
 RAW_SNAPSHOT_WRITE_SQL = "SELECT * FROM bars"
 
 COMPANY_RELABEL_SQL = f"""

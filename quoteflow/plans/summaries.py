@@ -30,14 +30,13 @@ def daily_summary_legacy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each ticker's latest trading day: volume, open, close, percent difference and the
     times of the peak volume, high and low, labelled with the listed company name."""
-    summary = daily.daily_summary(counted_bars(read_bars(spark, tables_dir)))
+    summary = daily.daily_summary(counted_bars(daily.last_days(read_bars(spark, tables_dir))))
     return latest_mart(summary, read_tickers(spark, tables_dir))
 
 
 def bar_day_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every counted bar with its day's totals, first and last prices and extremes."""
-    stats = daily.bar_day_stats(counted_bars(read_bars(spark, tables_dir)))
-    return stats
+    return daily.bar_day_stats(counted_bars(read_bars(spark, tables_dir)))
 
 
 def _extreme_job(spark, tables_dir, measure):
@@ -76,6 +75,11 @@ def daily_delta_job(spark: SparkSession, tables_dir: str, as_of: str = RUN_DATE)
     return daily.daily_delta(read_bars(spark, tables_dir), as_of)
 
 
+def daily_movers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's five strongest falls and rises between open and close."""
+    return daily.daily_movers(daily_summary_job(spark, tables_dir), read_tickers(spark, tables_dir))
+
+
 DAILY_SUMMARY_SQL = with_summary("SELECT * FROM summary")
 
 LATEST_DAY_SQL = with_summary("""
@@ -84,6 +88,18 @@ SELECT s.date, s.ticker, t.company, s.day_volume, s.day_open, s.day_close, s.dif
 FROM summary s LEFT JOIN tickers t ON t.ticker = s.ticker
 WHERE s.date = (SELECT max(x.date) FROM summary x WHERE x.ticker = s.ticker)""")
 
+DAILY_MOVERS_SQL = with_summary(""",
+moves AS (
+  SELECT *, 'fall' AS side, row_number() OVER (PARTITION BY date ORDER BY diff_exchange DESC, ticker) AS place
+  FROM summary WHERE diff_exchange > 0
+  UNION ALL
+  SELECT *, 'rise', row_number() OVER (PARTITION BY date ORDER BY diff_exchange, ticker)
+  FROM summary WHERE diff_exchange < 0
+)
+SELECT m.date, m.side, m.place, m.ticker, t.company, m.day_open, m.day_close, m.diff_exchange,
+       m.day_volume
+FROM moves m LEFT JOIN tickers t ON t.ticker = m.ticker WHERE m.place <= 5""")
+
 OPEN_CLOSE_DIFF_SQL = with_summary(
     "SELECT ticker, date, date_start, day_open, date_end, day_close, diff_exchange FROM summary"
 )
