@@ -8,7 +8,7 @@ beginnings and from what precedes them, so it also finds forms that no labelled
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,14 +90,15 @@ def _summaries(toxic: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.column_stack([np.log1p(expected), surest])
 
 
-def telling_features(documents: list[set[int]], labels: np.ndarray) -> set[int]:
+def telling_features(documents: Iterable[set[int]], labels: np.ndarray) -> set[int]:
     """Features that occur almost only in documents with label 1, by a likelihood-ratio test.
 
     The more features are tested, the larger the ratio must be to rule out chance.
     """
-    least = 2 * np.log(len(set().union(*documents)) + 1)
-    counts = {s: Counter(f for doc, y in zip(documents, labels, strict=True) if y == s for f in doc)
-              for s in (0, 1)}
+    counts = {0: Counter(), 1: Counter()}
+    for own, label in zip(documents, labels, strict=True):
+        counts[label].update(own)
+    least = 2 * np.log(len(counts[0].keys() | counts[1].keys()) + 1)
     share = max(float(labels.mean()), 1e-9)
     return {
         f for f, on in counts[1].items()
@@ -125,13 +126,14 @@ def first_of_copies(lines: list[list[str]]) -> list[int]:
 def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
     """Learn from labelled texts. Without a toxic text among them every score is about 0."""
     labels = sample["label"].to_numpy()
-    lines = [WORD.findall(text) for text in sample["text"]]
+    distinct: dict[str, str] = {}
+    lines = [[distinct.setdefault(w, w) for w in WORD.findall(text)] for text in sample["text"]]
     if not labels.any():
         return ToxicityModel(crf.Chain(np.zeros(N_FEATURES), np.zeros(2)), np.array([-9.0, 0, 0]))
-    numbers = {word: features(word) for word in {w for words in lines for w in words}}
+    numbers = {word: features(word) for word in distinct}
     single = first_of_copies(lines)
     telling = telling_features(
-        [{f for w in lines[i] for f in numbers[w]} for i in single], labels[single]
+        ({f for w in lines[i] for f in numbers[w]} for i in single), labels[single]
     )
     toxic_words = {word for word, own in numbers.items() if telling.intersection(own)}
     fitted = [i for s in (0, 1) for i in np.flatnonzero(labels == s)[:MAX_FITTED] if lines[i]]
