@@ -3,7 +3,11 @@
 Encoding takes three steps on the partitions as they are, without a shuffle. Blocks of documents
 are written as sequences of numbered words, with those words that no earlier block of the partition
 had; Spark's higher-order functions fold the ranked merges over the bytes of each such word, looking
-ranks up in a literal map; the words' ids are then put in the documents' places. Decoding concatenates the tokens' bytes.
+ranks up in a literal map; the words' ids are then put in the documents' places. Decoding
+concatenates the tokens' bytes.
+
+While a word is folded, each token in it is one character, whose code is the token's rank plus a
+constant. A merge then replaces two characters by one, and the lowest character is the lowest rank.
 """
 
 import base64
@@ -27,13 +31,16 @@ BLOCK_CHARS = 4_000_000
 #: The fold takes a step for each byte of a word and looks at all its pieces in each. Words over
 #: this many bytes, such as encoded files, go through the rank library's own merge loop instead.
 MAX_FOLDED_BYTES = 128
-#: The literal rank map is cut into this many small maps, chosen by a piece's checksum.
-_RANK_MAPS = 1 << 14
-_NO_MERGE = 1 << 30
+#: The literal rank map is cut into this many small maps, chosen by a pair's checksum.
+_RANK_MAPS = 1 << 15
+#: The character of rank 0. It leaves room for a million tokens.
+_FIRST_TOKEN = 0x10000
+#: What surrounds a word, and the rank of a pair that doesn't merge: higher than any token.
+_EDGE, _NO_MERGE = "\U0010FFFE", "\U0010FFFF"
 
 _BLOCKS = (
     "starts_anew boolean, doc_ids array<bigint>, word_counts array<int>, word_numbers binary, "
-    "words array<string>, long_words array<array<int>>"
+    "words array<string>, unfolded array<string>"
 )
 
 
@@ -56,7 +63,7 @@ def encode(
         F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text")
     ).mapInArrow(_word_blocks(ranks), _BLOCKS)
     folded = blocks.withColumn("words", _let(
-        _rank_maps(ranks), lambda maps: F.transform("words", lambda word: _fold_merges(word, maps))
+        _merge_maps(ranks), lambda maps: F.transform("words", lambda word: _fold_merges(word, maps))
     ))
     return folded.mapInArrow(_documents_of_blocks, "doc_id bigint, token_ids binary")
 
@@ -76,10 +83,7 @@ def decode(token_ids: Column, ranks: dict[bytes, int]) -> Column:
 
 def _word_blocks(ranks: dict[bytes, int]):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merge_loop = tiktoken.Encoding(
-            "ranks", pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens={}
-        )
-        block = _Blocks(merge_loop)
+        block = _Blocks(ranks)
         for doc_id, text in columns_in_rows(batches, "doc_id", "text"):
             block.add(doc_id, text)
             if block.chars >= BLOCK_CHARS:
@@ -91,37 +95,44 @@ def _word_blocks(ranks: dict[bytes, int]):
 
 
 class _Blocks:
-    """Documents as numbers of words; long words have negative numbers.
+    """Documents as numbers of words; words that need no fold have negative numbers.
 
-    Numbers hold for all blocks until the words are too many to remember; then they start anew.
+    These are whole tokens, and long words. Numbers hold for all blocks until the words are too
+    many to remember; then they start anew.
     """
 
-    def __init__(self, merge_loop: tiktoken.Encoding):
-        self.merge_loop = merge_loop
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.merge_loop = tiktoken.Encoding(
+            "ranks", pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens={}
+        )
+        self.byte_tokens = {byte: _FIRST_TOKEN + ranks[bytes([byte])] for byte in range(256)}
         self.chunks = ChunkCache(self._number_words)
         self._start_anew()
 
     def _start_anew(self) -> None:
-        self.starts_anew, self.numbers, self.n_long = True, {}, 0
+        self.starts_anew, self.numbers, self.n_unfolded = True, {}, 0
         self.chunks.clear()
         self._next_block()
 
     def _next_block(self) -> None:
         self.doc_ids, self.sequences, self.chars = [], [], 0
-        self.words, self.long_words = [], []
+        self.words, self.unfolded = [], []
 
     def _number_words(self, chunk: str) -> bytes:
         return np.array([self._number(word) for word in PIECE.findall(chunk)], "<i4").tobytes()
 
     def _number(self, word: str) -> int:
         if word not in self.numbers:
-            if len(word.encode()) > MAX_FOLDED_BYTES:
-                self.long_words.append(self.merge_loop.encode_ordinary(word))
-                self.n_long += 1
-                self.numbers[word] = -self.n_long
+            letters = word.encode()
+            if letters in self.ranks or len(letters) > MAX_FOLDED_BYTES:
+                tokens = self.merge_loop.encode_ordinary(word)
+                self.unfolded.append("".join(chr(_FIRST_TOKEN + token) for token in tokens))
+                self.n_unfolded += 1
+                self.numbers[word] = -self.n_unfolded
             else:
-                self.words.append(word.encode().decode("latin-1"))
-                self.numbers[word] = len(self.numbers) - self.n_long
+                self.words.append(letters.decode("latin-1").translate(self.byte_tokens))
+                self.numbers[word] = len(self.numbers) - self.n_unfolded
         return self.numbers[word]
 
     def add(self, doc_id: int | None, text: str) -> None:
@@ -138,9 +149,9 @@ class _Blocks:
                 pa.array([counts], pa.list_(pa.int32())),
                 pa.array([b"".join(self.sequences)], pa.binary()),
                 pa.array([self.words], pa.list_(pa.string())),
-                pa.array([self.long_words], pa.list_(pa.list_(pa.int32()))),
+                pa.array([self.unfolded], pa.list_(pa.string())),
             ],
-            ["starts_anew", "doc_ids", "word_counts", "word_numbers", "words", "long_words"],
+            ["starts_anew", "doc_ids", "word_counts", "word_numbers", "words", "unfolded"],
         )
         self.starts_anew = False
         if len(self.chunks) > MAX_REMEMBERED:
@@ -157,13 +168,13 @@ def _documents_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             column = {name: batch.column(name)[row] for name in batch.schema.names}
             if column["starts_anew"].as_py():
                 known = {}
-            for name in ("words", "long_words"):
-                lists = column[name].values
-                new = (lists.flatten().to_numpy(zero_copy_only=False).astype("<u4"),
-                       lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+            for name in ("words", "unfolded"):
+                words = column[name].values.to_pylist()
+                codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+                new = codes - np.uint32(_FIRST_TOKEN), np.array(list(map(len, words)), np.int64)
                 known[name] = tuple(map(np.concatenate, zip(known[name], new))) if name in known else new
             short = len(known["words"][1])
-            ids, lengths = map(np.concatenate, zip(known["words"], known["long_words"]))
+            ids, lengths = map(np.concatenate, zip(known["words"], known["unfolded"]))
             starts = np.cumsum(lengths) - lengths
             numbers = np.frombuffer(column["word_numbers"].as_py(), "<i4")
             numbers = np.where(numbers < 0, short - 1 - numbers, numbers)
@@ -178,13 +189,15 @@ def _documents_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             )
 
 
-def _rank_maps(ranks: dict[bytes, int]) -> Column:
-    """The ranks as a literal: small maps from a piece, one character for each byte, to its rank."""
+def _merge_maps(ranks: dict[bytes, int]) -> Column:
+    """The ranks as a literal: small maps from two adjacent tokens to the one that they become."""
     maps = [{} for _ in range(_RANK_MAPS)]
     for token, rank in ranks.items():
-        piece = token.decode("latin-1")
-        maps[zlib.crc32(piece.encode()) % _RANK_MAPS][piece] = rank
-    return F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), "array<map<string,int>>")
+        for cut in range(1, len(token)):
+            if token[:cut] in ranks and token[cut:] in ranks:
+                pair = "".join(chr(_FIRST_TOKEN + ranks[x]) for x in (token[:cut], token[cut:]))
+                maps[zlib.crc32(pair.encode()) % _RANK_MAPS][pair] = chr(_FIRST_TOKEN + rank)
+    return F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), "array<map<string,string>>")
 
 
 def _let(value: Column, use) -> Column:
@@ -193,50 +206,38 @@ def _let(value: Column, use) -> Column:
 
 
 def _fold_merges(word: Column, maps: Column) -> Column:
-    """Token ids of a word: again and again, the adjacent pair of the lowest rank becomes one."""
-    lookup = lambda piece: F.try_element_at(
-        F.get(maps, (F.crc32(piece) % _RANK_MAPS).cast("int")), piece
-    )
-    rank = lambda piece: F.coalesce(lookup(piece), F.lit(_NO_MERGE))
-    after = lambda array, start: F.slice(array, start, F.greatest(F.size(array) - start + 1, F.lit(0)))
-    letters = F.split(word, "")
+    """Tokens of a word of two bytes or more: again and again, the pair of the lowest rank merges.
 
-    def merge(state: Column, _: Column) -> Column:
-        pieces, pairs = state["pieces"], state["pairs"]
-        lowest = F.array_min(pairs)
-
-        def joined(at: Column) -> Column:
-            left, piece = at - 1, F.concat(F.get(pieces, at - 1), F.get(pieces, at))
-            before = F.slice(pairs, F.lit(1), F.greatest(at - 2, F.lit(0)))
-            with_left = F.when(at > 1, F.array(rank(F.concat(F.get(pieces, at - 2), piece))))
-            with_right = F.when(
-                at < F.size(pairs), F.array(rank(F.concat(piece, F.get(pieces, at + 1))))
-            )
-            none = F.array().cast("array<int>")
-            return F.struct(
-                F.concat(F.slice(pieces, F.lit(1), left), F.array(piece), after(pieces, at + 2))
-                .alias("pieces"),
-                F.concat(
-                    before, F.coalesce(with_left, none), F.coalesce(with_right, none),
-                    after(pairs, at + 2),
-                ).alias("pairs"),
-            )
+    The state holds the tokens between two edges, and what each of them becomes with the next one.
+    """
+    one = F.lit(1)
 
-        return F.when(
-            lowest < _NO_MERGE, _let(F.array_position(pairs, lowest).cast("int"), joined)
-        ).otherwise(state)
+    def merged(pair: Column) -> Column:
+        own_map = F.get(maps, F.crc32(pair).bitwiseAND(F.lit(_RANK_MAPS - 1)).cast("int"))
+        return F.coalesce(F.try_element_at(own_map, pair), F.lit(_NO_MERGE))
 
-    start = F.struct(
-        letters.alias("pieces"),
-        F.transform(
-            after(letters, F.lit(2)), lambda piece, i: rank(F.concat(F.get(letters, i), piece))
-        ).alias("pairs"),
-    )
-    folded = F.aggregate(
-        F.sequence(F.lit(1), F.length(word)), start, merge,
-        lambda state: F.transform(state["pieces"], lookup),
-    )
-    return _let(lookup(word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(folded))
+    def merge(state: Column, _: Column) -> Column:
+        tokens, pairs = state["tokens"], state["pairs"]
+
+        def joined(lowest: Column) -> Column:
+            at = F.instr(pairs, lowest)
+            with_left = merged(F.concat(F.substring(tokens, at - 1, one), lowest))
+            with_right = merged(F.concat(lowest, F.substring(tokens, at + 2, one)))
+            return F.when(lowest < _NO_MERGE, F.struct(
+                F.overlay(tokens, lowest, at, F.lit(2)).alias("tokens"),
+                F.overlay(pairs, F.concat(with_left, with_right), at - 1, F.lit(3)).alias("pairs"),
+            )).otherwise(state)
+
+        return _let(F.array_min(F.split(pairs, "")), joined)
+
+    places = F.sequence(one, F.length(word) + 1)
+    start = _let(F.concat(F.lit(_EDGE), word, F.lit(_EDGE)), lambda tokens: F.struct(
+        tokens.alias("tokens"),
+        F.array_join(F.transform(places, lambda i: merged(F.substring(tokens, i, F.lit(2)))), "")
+        .alias("pairs"),
+    ))
+    merges = F.sequence(F.lit(2), F.length(word))
+    return F.aggregate(merges, start, merge, lambda state: F.btrim(state["tokens"], F.lit(_EDGE)))
 
 
 def default_ranks_path() -> str:
