@@ -7,6 +7,7 @@ executor leaves no half-written block.
 """
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,11 +81,14 @@ def _blocks_of(tokenizer_path: str, end_id: int):
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.encode_special_tokens = True
         narrow = max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
-        kind = "<u2" if narrow else "<u4"
-        end = np.array([end_id], kind).tobytes()
-        chunks = ChunkCache(
-            lambda chunk: np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, kind).tobytes()
-        )
+        kind = "H" if narrow else "I"
+        end = struct.pack(f"<{kind}", end_id)
+
+        def encode(chunk: str) -> bytes:
+            ids = tokenizer.encode(chunk, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}{kind}", *ids)
+
+        chunks = ChunkCache(encode)
         doc_ids, encoded, size, number, shard = [], [], 0, 0, 0
         for shard, doc_id, text in columns_in_rows(batches, "shard", "doc_id", "text"):
             if len(chunks) > MAX_REMEMBERED:
