@@ -13,6 +13,7 @@ constant. A merge then replaces two characters by one, and the lowest character
 import base64
 import json
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -120,7 +121,8 @@ class _Blocks:
         self.words, self.unfolded = [], []
 
     def _number_words(self, chunk: str) -> bytes:
-        return np.array([self._number(word) for word in PIECE.findall(chunk)], "<i4").tobytes()
+        numbers = list(map(self._number, PIECE.findall(chunk)))
+        return struct.pack(f"<{len(numbers)}i", *numbers)
 
     def _number(self, word: str) -> int:
         if word not in self.numbers:
