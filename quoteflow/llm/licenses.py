@@ -1,13 +1,18 @@
-"""Licence notices in documents, found by conditional compression.
+"""Licence notices in documents, found by name and wording, and measured by conditional compression.
 
-Sentences that speak of rights are compressed twice: alone, and with a licence's wording as the
-compressor's dictionary. The wording that saves most is the likeliest licence; a comparison word
-by word then confirms it and tells what differs.
+A notice is either a licence's name with its version, in a sentence that grants it, or a run of the
+words of a licence text or standard file header. Line breaks and comment signs count as spaces.
+What was found is compressed alone and with each of the licence's wordings as the compressor's
+dictionary; the wording that saves most is compared word by word and tells what differs.
 """
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from difflib import SequenceMatcher
+from pathlib import Path
 
 import pandas as pd
 import zstandard
@@ -17,97 +22,279 @@ from pyspark.sql import functions as F
 from quoteflow.llm.pretokens import MAX_REMEMBERED
 from quoteflow.llm.tables import read_table, text_or_empty
 
-#: Wordings of common notices.
+_FILLER = (
+    r"as published by the free software foundation|either|the|only|international|universal|unported"
+    r"|generic|licen[cs]e|version|ver(?: \.)?|v(?: \.)?"
+)
+_VERSION = rf"(?:(?: (?:{_FILLER}))*? ?v?(?P<version>\d{{1,2}}(?:\.\d+)*)\b)?"
+_VERSION_BEFORE = r"(?:version (?P<before>\d{1,2}(?:\.\d+)*) of the )?"
+
+
+@dataclass(frozen=True)
+class Licence:
+    """Spellings of a licence's name, the wordings of its notices, and its ids by version."""
+
+    spellings: str
+    title: str
+    ids: Mapping[str, str]
+    wordings: tuple[str, ...] = ()
+
+    def pattern(self) -> str:
+        plain = len(self.ids) == 1 or "(?P<version>" in self.spellings
+        return self.spellings if plain else _VERSION_BEFORE + self.spellings + _VERSION
+
+
+def _versions(name: str, *versions: str) -> dict[str, str]:
+    """Ids by version, the newest last; a notice that states no version gets the bare name."""
+    return {"": name} | {v.removesuffix(".0"): f"{name}-{v}" for v in versions}
+
+
+def _creative_commons(name: str, short: str, long: str) -> Licence:
+    return Licence(
+        rf"(?:cc {short}|creative commons {long})(?! (?:nc|nd|sa|non ?commercial|no ?deriv\w*|share ?alike)\b)",
+        name.replace("CC-BY", "CC BY") + " {version}", _versions(name, "1.0", "2.0", "2.5", "3.0", "4.0"))
+
+
+_BY, _NC, _ND, _SA = "attribution", "non ?commercial", "no ?deriv(?:ative)?s?(?: works)?", "share ?alike"
+#: Licences whose names are looked for.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3.",
-    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0.",
-    "proprietary": "All rights reserved.",
+    "Apache": Licence(r"apache(?: software| public)?(?: licen[cs]e)?", "Apache License, Version {version}",
+                      _versions("Apache", "2.0")),
+    "MIT": Licence(r"(?:mit|expat)(?: x11| expat)?(?: licen[cs]e)?", "MIT License", {"": "MIT"}),
+    "BSD": Licence(
+        r"(?:(?P<before>two|three|2|3|simplified|new|revised|modified)(?: clause)? )?bsd"
+        r"(?: (?P<version>2|3) clause)?(?: style| type)?(?: licen[cs]e)?", "BSD {version}-Clause License",
+        {"2": "BSD-2-Clause", "3": "BSD-3-Clause"},
+        ("Use of this source code is governed by a BSD-style license.",)),
+    "ISC": Licence(r"isc(?: licen[cs]e)?", "ISC License", {"": "ISC"}),
+    "AGPL": Licence(r"(?:gnu )?(?:affero general public licen[cs]e|agpl)",
+                    "GNU Affero General Public License, version {short}", _versions("AGPL", "3.0")),
+    "LGPL": Licence(r"(?:gnu )?(?:(?:lesser|library) general public licen[cs]e|lgpl)",
+                    "GNU Lesser General Public License, version {short}",
+                    _versions("LGPL", "2.0", "2.1", "3.0")),
+    "GPL": Licence(r"(?:gnu )?(?:general public licen[cs]e|gpl)",
+                   "GNU General Public License, version {short}", _versions("GPL", "1.0", "2.0", "3.0")),
+    "MPL": Licence(r"(?:mozilla public licen[cs]e|mpl)", "Mozilla Public License, version {version}",
+                   _versions("MPL", "1.1", "2.0"),
+                   ("This file is subject to the terms of the Mozilla Public License, version 2.0.",)),
+    "EPL": Licence(r"(?:eclipse public licen[cs]e|epl)", "Eclipse Public License, version {version}",
+                   _versions("EPL", "1.0", "2.0")),
+    "CC-BY-NC-SA": _creative_commons("CC-BY-NC-SA", "by nc sa", f"{_BY} {_NC} {_SA}"),
+    "CC-BY-NC-ND": _creative_commons("CC-BY-NC-ND", "by nc nd", f"{_BY} {_NC} {_ND}"),
+    "CC-BY-NC": _creative_commons("CC-BY-NC", "by nc", f"{_BY} {_NC}"),
+    "CC-BY-ND": _creative_commons("CC-BY-ND", "by nd", f"{_BY} {_ND}"),
+    "CC-BY-SA": _creative_commons("CC-BY-SA", "by sa", f"{_BY} {_SA}"),
+    "CC-BY": _creative_commons("CC-BY", "by", _BY),
+    "CC0": Licence(r"(?:cc0|creative commons zero)(?: 1\.0)?", "CC0 1.0", {"": "CC0-1.0"},
+                   ("Dedicated to the public domain under CC0 1.0.",)),
+    "proprietary": Licence(r"all rights reserved", "All rights reserved.", {"": "proprietary"}),
 }
-#: What a sentence must speak of to be looked at.
-MARKERS = r"(?i)licen[cs]e|copyright|rights reserved|public domain|\bCC[ -]?(BY|0)\b"
-#: Wordings, by size saved, that are compared word by word.
-FINALISTS = 3
-#: Share of the wording's words that must occur in order.
+_PHRASES = ("Licensed under the {}.", "Licensed under {}.", "Released under the {}.", "{}",
+            "This work is licensed under the {}.", "This library is licensed under the {}.")
+#: What a text must speak of to be looked at.
+MARKERS = (
+    r"(?i)licen[cs]|copyright|rights\s+reserved|public\s+domain|\bCC[ -]?(BY|0)\b|creative\s+commons"
+    r"|GPL|under\s+(the\s+)?(MIT|BSD|ISC|Apache|MPL|EPL)\b|hereby\s+granted|redistribution"
+)
+#: Share of a licence text's words that must occur.
 MIN_COVERAGE = 0.85
+#: Words in a row that point to a licence text, and words without any such run that end it.
+RUN_WORDS, MAX_GAP = 6, 80
+#: Words around a name that its notice may span.
+AROUND = 15
 
 FOUND = (
     "array<struct<license:string,start:int,end:int,saved:double,coverage:double,"
     "missing:array<string>,added:array<string>>>"
 )
-_SENTENCE = re.compile(r"[^\n]+?(?:[.!?](?=\s|$)|(?=\n)|$)")
-_WORD = re.compile(r"[\w+-]+(?:\.\d+)*")
+#: Words, and the ends of sentences and paragraphs.
+_TOKEN = re.compile(r"[^\W_]+(?:\.\d+)*|[.!?](?=\s|$)|\n[^\S\n]*\n")
+_ENDS = frozenset(".!?")
+#: Words that grant a licence, up to its name or to the name before it.
+_GRANT = re.compile(
+    r"\b(?:licen[cs]\w*|released|distributed|available|published|dedicated|governed)"
+    r"(?: (?:identifier|is|are|under|by|the|a|an|terms|of|either|both|dual|and|or))* $"
+)
+_LISTED = re.compile(r"(?: (?:and|or|the|a|an|later|only|with|licen[cs]e|under|either|at|your|option))* ")
+_NUMBERS = {"two": "2", "simplified": "2", "three": "3", "new": "3", "revised": "3", "modified": "3"}
+
+
+def licence_texts() -> dict[str, str]:
+    """Full licence texts and standard file headers, by file name: the licence's id comes first."""
+    return {x.stem: x.read_text("utf-8") for x in sorted(Path(__file__).with_name("licence_texts").glob("*.txt"))}
+
+
+def _tokens(text: str) -> list[str]:
+    return ["." if x[0] in ".!?\n" else x.lower() for x in _TOKEN.findall(text)]
+
+
+def _compressor(wording: str) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(
+        wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
 class Scanner:
-    """Judges sentences against the wordings and remembers those it has judged."""
+    """Finds the notices of texts and remembers the sentences it has judged."""
 
-    def __init__(self, notices: Mapping[str, str]):
-        self.words = {name: _WORD.findall(text.lower()) for name, text in notices.items()}
-        self.alone = zstandard.ZstdCompressor(level=19)
-        self.given = {
-            name: zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(
-                text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-            for name, text in notices.items()
-        }
+    def __init__(self, notices: Mapping[str, Licence], texts: Mapping[str, str] | None = None):
+        self.notices = notices
         self.marker = re.compile(MARKERS)
-        self.judged: dict[str, dict | None] = {}
+        self.names = [(name, re.compile(rf"\b{x.pattern()}(?= |$)")) for name, x in notices.items()]
+        self.alone = zstandard.ZstdCompressor(level=19)
+        self.wordings: dict[str, list[tuple[list[str], zstandard.ZstdCompressor]]] = {}
+        self.judged: dict[tuple[str, str], dict] = {}
+        self.texts = licence_texts() if texts is None else texts
+        self.text_words = {name: [x for x in _tokens(text) if x != "."] for name, text in self.texts.items()}
+        self.runs: dict[tuple[str, ...], list[tuple[str, int]]] = defaultdict(list)
+        for name, words in self.text_words.items():
+            for i, run in enumerate(zip(*(words[j:] for j in range(RUN_WORDS)))):
+                self.runs[run].append((name, i))
+        self.runs = dict(self.runs)
 
     def scan(self, text: str) -> list[dict]:
-        found = []
         if not self.marker.search(text):
-            return found
-        for match in _SENTENCE.finditer(text):
-            if self.marker.search(match[0]):
-                verdict = self.judge(match[0])
-                if verdict:
-                    found.append({**verdict, "start": match.start(), "end": match.end()})
+            return []
+        tokens = _tokens(text)
+        named, long = self._named(tokens), self._long(tokens)
+        if not named and not long:
+            return []
+        spans = [x.span() for x in _TOKEN.finditer(text)]
+        found = []
+        for name, first, last, verdict in long:
+            title = next((x for x in named if first <= x[2] < first + 2 * AROUND and x[1][-1].isdigit()), None)
+            start, end = spans[first][0], spans[last - 1][1]
+            data = text[start:end].encode("utf-8", "surrogatepass")
+            saved = 1 - len(_compressor(self.texts[name]).compress(data)) / len(self.alone.compress(data))
+            found.append({"license": title[1] if title else name.split(".header")[0], "start": start,
+                          "end": end, "saved": saved, **verdict})
+        for i, (name, own, first, last) in enumerate(named):
+            # "All rights reserved" just before a licence text takes nothing back from it.
+            if any(a <= first < b or name == "proprietary" and 0 <= a - last <= 3 for _, a, b, _ in long):
+                continue
+            low = max(first - AROUND, named[i - 1][3] if i else 0)
+            high = min(last + AROUND, named[i + 1][2] if i + 1 < len(named) else len(tokens))
+            low = max([low, *(j + 1 for j in range(low, first) if tokens[j] == ".")])
+            high = min([high, *(j for j in range(last, high) if tokens[j] == ".")])
+            verdict = dict(self.judge(name, own, tokens[low:high], first - low, last - low))
+            start, end = spans[low + verdict.pop("first")][0], spans[low + verdict.pop("last") - 1][1]
+            found.append({**verdict, "start": start, "end": end + (text[end : end + 1] in _ENDS)})
+        return sorted(found, key=lambda x: x["start"])
+
+    def _named(self, tokens: list[str]) -> list[tuple[str, str, int, int]]:
+        """Licence names that are granted: name, id and the tokens from first to before last."""
+        joined, hits = " ".join(tokens), []
+        for name, pattern in self.names:
+            for match in pattern.finditer(joined):
+                hits.append((match.start(), -match.end(), name, match))
+        found, done = [], 0
+        for start, end, name, match in sorted(hits, key=lambda x: x[:2]):
+            if start < done:
+                continue
+            granted = (
+                re.search("licen[cs]e|cc0|creative commons|reserved", match[0])
+                or re.match(" licen[cs]e", joined[-end:])
+                or _GRANT.search(joined[max(0, start - 100) : start])
+                or found and _LISTED.fullmatch(joined[done:start])
+            )
+            if granted:
+                done = -end
+                first = joined.count(" ", 0, start)
+                found.append((name, self._id(name, match), first, first + match[0].count(" ") + 1))
         return found
 
-    def judge(self, sentence: str) -> dict | None:
-        if sentence not in self.judged:
+    def _id(self, name: str, match: re.Match) -> str:
+        ids, stated = self.notices[name].ids, match.groupdict()
+        version = stated.get("version") or stated.get("before") or ""
+        version = _NUMBERS.get(version, version).removesuffix(".0")
+        return ids.get(version) or list(ids.values())[-1]
+
+    def _long(self, tokens: list[str]) -> list[tuple[str, int, int, dict]]:
+        """Licence texts and headers: name, tokens from first to before last, and differences."""
+        at = [i for i, x in enumerate(tokens) if x != "."]
+        words = [tokens[i] for i in at]
+        hits: dict[str, list[list[tuple[int, int]]]] = defaultdict(list)
+        for i, run in enumerate(zip(*(words[j:] for j in range(RUN_WORDS)))):
+            if run not in self.runs:
+                continue
+            places = defaultdict(list)
+            for name, place in self.runs[run]:
+                places[name].append(place)
+            for name, own in places.items():
+                parts, size = hits[name], len(self.text_words[name])
+                before = parts[-1][-1] if parts else (-MAX_GAP - 1, 0)
+                later = bisect_left(own, before[1])
+                place = own[later] if later < len(own) else own[0]
+                again = before[1] > size / 2 and place < size / 4
+                if i - before[0] > max(MAX_GAP, size // 10) or again or not parts:
+                    parts.append([])
+                    place = own[0]
+                parts[-1].append((i, place))
+        found = []
+        for name, parts in hits.items():
+            wording = self.text_words[name]
+            for part in parts:
+                first, last = part[0][0], part[-1][0] + RUN_WORDS
+                known = {p + j for _, p in part for j in range(RUN_WORDS)}
+                same = {i + j for i, _ in part for j in range(RUN_WORDS)}
+                coverage = len(known) / len(wording)
+                if coverage >= MIN_COVERAGE:
+                    fit = 2 * len(same) / (len(wording) + last - first)
+                    found.append((fit, name, at[first], at[last - 1] + 1, {
+                        "coverage": coverage,
+                        "missing": [x for i, x in enumerate(wording) if i not in known],
+                        "added": [words[i] for i in range(first, last) if i not in same]}))
+        # A header inside a full text is part of it; of texts that share words the closer one counts.
+        kept: list[tuple[str, int, int, dict]] = []
+        for _, name, first, last, verdict in sorted(found, key=lambda x: (".header" in x[1], -x[0])):
+            if all(last <= a or b <= first for _, a, b, _ in kept):
+                kept.append((name, first, last, verdict))
+        return kept
+
+    def judge(self, name: str, own: str, block: list[str], first: int, last: int) -> dict:
+        """How a block of words that names a licence differs from the closest of its wordings."""
+        key = own, f"{first} {last} {' '.join(block)}"
+        if key not in self.judged:
             if len(self.judged) > MAX_REMEMBERED // 10:
                 self.judged.clear()
-            self.judged[sentence] = self._judge(sentence)
-        return self.judged[sentence]
+            self.judged[key] = self._judge(name, own, block, first, last)
+        return self.judged[key]
 
-    def _judge(self, sentence: str) -> dict | None:
-        data = sentence.encode("utf-8", "surrogatepass")
+    def _judge(self, name: str, own: str, block: list[str], first: int, last: int) -> dict:
+        if own not in self.wordings:
+            notice = self.notices[name]
+            version = next(v for v, x in notice.ids.items() if x == own)
+            version = own.rsplit("-", 1)[-1] if version and "Clause" not in own else version
+            title = notice.title.format(version=version, short=version.removesuffix(".0"))
+            texts = [*notice.wordings, *(x.format(title) for x in _PHRASES), f"SPDX-License-Identifier: {own}"]
+            words = [[x for x in _tokens(text) if x != "."] for text in texts]
+            self.wordings[own] = [(x, _compressor(" ".join(x))) for x in words]
+        data = " ".join(block).encode("utf-8", "surrogatepass")
         size = len(self.alone.compress(data))
-        saved = {name: 1 - len(given.compress(data)) / size for name, given in self.given.items()}
-        finalists = sorted(saved, key=lambda name: -saved[name])[:FINALISTS]
-        compared = [self._compare(name, sentence, saved[name]) for name in finalists]
-        best = max(compared, key=lambda x: (x["coverage"] - 0.01 * len(x["added"]), x["saved"]))
-        return best if best["coverage"] >= MIN_COVERAGE else None
-
-    def _compare(self, name: str, sentence: str, saved: float) -> dict:
-        wording, words = self.words[name], _WORD.findall(sentence.lower())
-        missing, added, same = [], [], 0
-        for kind, a, b, c, d in SequenceMatcher(None, wording, words, autojunk=False).get_opcodes():
-            if kind == "equal":
-                same += b - a
-            else:
+        saved, wording = max(
+            ((1 - len(given.compress(data)) / size, words) for words, given in self.wordings[own]),
+            key=lambda x: (x[0], -len(x[1])))
+        steps = SequenceMatcher(None, wording, block, autojunk=False).get_opcodes()
+        equal = [x for x in steps if x[0] == "equal"]
+        first = min([first, *(x[3] for x in equal)])
+        last = max([last, *(x[4] for x in equal)])
+        missing, added = [], []
+        for kind, a, b, c, d in steps:
+            if kind != "equal":
                 missing += wording[a:b]
-                added += words[c:d]
-        return {"license": name, "saved": saved, "coverage": same / len(wording),
-                "missing": missing, "added": added}
+                added += [x for x in block[max(c, first) : min(d, last)] if x != "."]
+        return {"license": own, "saved": saved, "coverage": 1 - len(missing) / len(wording),
+                "missing": missing, "added": added, "first": first, "last": last}
 
 
-def find_notices(text: Column, notices: Mapping[str, str] = NOTICES) -> Column:
+def find_notices(text: Column, notices: Mapping[str, Licence] = NOTICES) -> Column:
     """Licence notices in a text column with their offsets and differences; null has none."""
+    texts = licence_texts()
 
     @F.pandas_udf(FOUND)
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scanner = Scanner(notices)
-        for texts in batches:
-            yield texts.map(scanner.scan)
+        scanner = Scanner(notices, texts)
+        for batch in batches:
+            yield batch.map(scanner.scan)
 
     return found(text)
 

@@ -203,3 +203,22 @@ def test_licence_notices_are_found_with_their_differences(documents):
     assert scanner.scan("A driving licence is needed here.") == scanner.scan("") == []
     rows = documents.select("doc_id", F.explode(licenses.find_notices(F.coalesce("text", F.lit(""))))).collect()
     assert [(r.doc_id, r.col.license) for r in rows] == [(11, "MIT"), (11, "proprietary")]
+
+
+@pytest.mark.parametrize("notice, wanted", [
+    ("Licensed under the MIT License.", "MIT"), ("Licensed under CC BY 3.0.", "CC-BY-3.0"),
+    ("Apache License 2.0", "Apache-2.0"), ("SPDX-License-Identifier: MIT", "MIT"),
+    ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"),
+    ("under version 2 of the GNU General Public License", "GPL-2.0"), ("licensed under the GPL", "GPL"),
+])
+def test_licences_are_told_by_name_and_version(notice, wanted):
+    assert [x["license"] for x in licenses.Scanner(licenses.NOTICES).scan(notice)] == [wanted]
+
+
+def test_licence_texts_and_headers_are_found_whole():
+    scanner = licenses.Scanner(licenses.NOTICES)
+    for name, text in licenses.licence_texts().items():
+        lines = "\n".join(f" * {line}" for line in text.splitlines())
+        found = scanner.scan(f"Copyright Some Body. All rights reserved.\n\n{lines}\nint main() {{}}")
+        assert [(x["license"], x["coverage"], x["added"]) for x in found] == [(name.split(".header")[0], 1, [])]
+    assert scanner.scan("They studied at MIT. License plates are blue.") == []
