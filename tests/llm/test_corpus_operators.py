@@ -222,3 +222,15 @@ def test_licence_texts_and_headers_are_found_whole():
         found = scanner.scan(f"Copyright Some Body. All rights reserved.\n\n{lines}\nint main() {{}}")
         assert [(x["license"], x["coverage"], x["added"]) for x in found] == [(name.split(".header")[0], 1, [])]
     assert scanner.scan("They studied at MIT. License plates are blue.") == []
+
+
+def test_wrapped_notices_and_several_licences_in_a_sentence():
+    scanner = licenses.Scanner(licenses.NOTICES)
+    for text, wanted in [
+        ("# Licensed under the Apache License,\n# Version 2.0", ["Apache-2.0"]),
+        ("Released under the MIT License and the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+        ("SPDX-License-Identifier: (MIT OR GPL-2.0-or-later)", ["MIT", "GPL-2.0"]),
+    ]:
+        found = scanner.scan(text)
+        assert [x["license"] for x in found] == wanted
+        assert found[-1]["end"] >= text.rindex("2.0") + 3
