@@ -26,10 +26,8 @@ MIN_AGREEMENT = 0.79
 COORDINATES = 384
 #: Texts that are 0.8 alike share none of 24 bands of 5 coordinates once in 14,000 cases.
 BANDS, BAND_WIDTH = 24, 5
-#: Texts of a band's bucket that are compared in one piece.
-BUCKET_PIECE = 1_000
-#: Members that stand for a cluster when the pieces of a large bucket are compared.
-_DELEGATES = 4
+#: Texts of a piece of a band's bucket. In a larger bucket every two pieces are compared.
+BUCKET_PIECE = 2_000
 #: Shingles whose darts are thrown side by side.
 _SHINGLES_AT_ONCE = 50_000
 
@@ -129,10 +127,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links that connect each cluster in a piece of a bucket, and delegates of the clusters."""
+    """Links that connect each cluster of a group of texts."""
     for batch in batches:
-        out: dict[str, list] = {"bucket": [], "a": [], "b": []}
-        for bucket, ids, signed in columns_in_rows([batch], "bucket", "ids", "signatures"):
+        out: dict[str, list] = {"a": [], "b": []}
+        for ids, signed in columns_in_rows([batch], "ids", "signatures"):
             table = np.frombuffer(b"".join(signed), np.uint8).reshape(-1, COORDINATES)
             left = np.arange(len(ids))
             while len(left):
@@ -140,17 +138,11 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 while i < len(cluster) and len(left):
                     agreement = (table[left] == table[cluster[i]]).mean(1)
                     near = agreement >= MIN_AGREEMENT
-                    for j in left[near]:
-                        out["bucket"].append(None)
-                        out["a"].append(ids[cluster[i]])
-                        out["b"].append(ids[j])
+                    out["a"].extend([ids[cluster[i]]] * int(near.sum()))
+                    out["b"].extend(ids[j] for j in left[near])
                     cluster.extend(left[near])
                     left = left[~near]
                     i += 1
-                for j in cluster[:: max(1, len(cluster) // _DELEGATES)][:_DELEGATES]:
-                    out["bucket"].append(bucket)
-                    out["a"].append(ids[j])
-                    out["b"].append(ids[j])
         yield pa.RecordBatch.from_pydict(out, pa.schema([(x, pa.int64()) for x in out]))
 
 
@@ -223,24 +215,24 @@ def _bucket_links(singles: DataFrame) -> DataFrame:
         placed.join(buckets.select("bucket", "size"), "bucket").select("bucket", "size", "doc_id"),
         "bucket-members",
     )
+    # A text of piece i goes to the groups (i, j) of all other pieces j, so every two texts meet.
     pieces = F.ceil(F.col("size") / BUCKET_PIECE)
-    first = keep(_compare(members.withColumn("piece", F.pmod(F.xxhash64("doc_id", "bucket"), pieces)), singles), "links")
-    delegates = first.filter("bucket IS NOT NULL").join(
-        buckets.filter(F.col("size") > BUCKET_PIECE).select("bucket"), "bucket", "left_semi"
-    ).select("bucket", F.col("a").alias("doc_id"), F.lit(0).cast("long").alias("piece"))
-    links = first.filter("bucket IS NULL").unionByName(
-        _compare(delegates, singles).filter("bucket IS NULL")
+    others = F.when(F.col("pieces") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1), F.col("piece"))
+    )
+    groups = (
+        members.withColumn("pieces", pieces)
+        .withColumn("piece", F.pmod(F.xxhash64("doc_id", "bucket"), "pieces"))
+        .withColumn("other", F.explode(others))
+        .select("doc_id", "bucket", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"))
     )
-    return links.select("a", "b").distinct()
-
-
-def _compare(members: DataFrame, singles: DataFrame) -> DataFrame:
     return (
-        members.join(singles.select("doc_id", "signature"), "doc_id")
-        .groupBy("bucket", "piece")
+        groups.join(singles.select("doc_id", "signature"), "doc_id")
+        .groupBy("bucket", "low", "high")
         .agg(F.collect_list(F.struct("doc_id", "signature")).alias("texts"))
-        .select("bucket", F.col("texts.doc_id").alias("ids"), F.col("texts.signature").alias("signatures"))
-        .mapInArrow(_links, "bucket bigint, a bigint, b bigint")
+        .select(F.col("texts.doc_id").alias("ids"), F.col("texts.signature").alias("signatures"))
+        .mapInArrow(_links, "a bigint, b bigint")
+        .distinct()
     )
 
 

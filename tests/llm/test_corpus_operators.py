@@ -113,6 +113,20 @@ def test_near_duplicates_match_all_pairs(spark, sf, documents, empty):
     assert dart_minhash.near_duplicates(empty).count() == 0
 
 
+def test_no_member_of_a_large_bucket_loses_its_link(spark, monkeypatch):
+    """Made-up signatures: each of 12 outsiders is like a single member of a group of like texts."""
+    monkeypatch.setattr(dart_minhash, "BUCKET_PIECE", 10)
+    size, random = dart_minhash.COORDINATES, np.random.default_rng(3)
+    table = np.tile(random.integers(0, 128, size, np.uint8), (72, 1))
+    for i in range(12):
+        table[i, : size // 8] = table[60 + i, : size // 8] = 130 + i
+        table[60 + i, size // 2 : size // 2 + size // 8] = 150 + i
+    rows = [(i, [7], row.tobytes()) for i, row in enumerate(table)]
+    singles = spark.createDataFrame(rows, "doc_id long, bands array<long>, signature binary")
+    labels = dart_minhash.component_labels(dart_minhash._bucket_links(singles)).collect()
+    assert {r.node: r.label for r in labels} == dict.fromkeys(range(72), 0)
+
+
 def test_chain_marginals_equal_enumeration():
     random, stay = np.random.default_rng(1), np.array([0.7, -1.3])
     lengths, wanted = [4, 1, 6], []
