@@ -4,7 +4,8 @@ Each shingle owns a region as wide as its count in the text. Darts, placed by ha
 fall into that region in a fixed order of time; each dart belongs to one of the signature's
 coordinates, and the earliest dart of each coordinate is kept. Two texts agree on a coordinate
 with a probability equal to the weighted Jaccard similarity of their shingles. Bands of
-coordinates bring similar texts together, and whole signatures confirm them.
+coordinates bring similar texts together, and whole signatures confirm the clearly similar ones;
+pairs near the limit are decided by the exact weighted similarity of their shingles.
 """
 
 import re
@@ -21,9 +22,12 @@ from quoteflow.llm.pretokens import MAX_REMEMBERED, columns_in_rows
 from quoteflow.llm.tables import keep, read_table, text_or_empty, without_ids
 
 SHINGLE_WORDS = 5
-#: Agreement of the signatures of two texts that are 0.8 alike: 0.8, give or take 0.020.
-MIN_AGREEMENT = 0.79
-COORDINATES = 384
+#: Weighted Jaccard similarity from which two texts are near-duplicates.
+MIN_SIMILARITY = 0.8
+COORDINATES = 512
+#: Signatures of texts that are 0.8 alike agree in 0.8 of the coordinates, give or take 0.018. Below
+#: the first bound texts are not alike, from the second they are; between them shingles decide.
+UNSURE_AGREEMENT, SURE_AGREEMENT = 0.72, 0.87
 #: Texts that are 0.8 alike share none of 24 bands of 5 coordinates once in 14,000 cases.
 BANDS, BAND_WIDTH = 24, 5
 #: Texts of a piece of a band's bucket. In a larger bucket every two pieces are compared.
@@ -87,8 +91,10 @@ def signatures(weighted: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         thrown.append((time[inside], slot[inside], seed[inside]))
     if thrown:
         times, slots, darts = (np.concatenate(x) for x in zip(*thrown, strict=True))
-        latest_first = np.argsort(-times, kind="stable")
-        kept[slots[latest_first]] = darts[latest_first]
+        earliest = np.full(len(kept), np.inf)
+        np.minimum.at(earliest, slots, times)
+        first = times == earliest[slots]
+        kept[slots[first]] = darts[first]
     return kept.reshape(-1, COORDINATES)
 
 
@@ -127,25 +133,98 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links that connect each cluster of a group of texts."""
+    """Sure links that connect each cluster of a group of texts.
+
+    Texts that may be alike to one of another cluster come as links to themselves, with their group.
+    """
     for batch in batches:
-        out: dict[str, list] = {"a": [], "b": []}
-        for ids, signed in columns_in_rows([batch], "ids", "signatures"):
+        out: dict[str, list] = {"group": [], "a": [], "b": []}
+        for group, ids, signed in columns_in_rows([batch], "group", "ids", "signatures"):
             table = np.frombuffer(b"".join(signed), np.uint8).reshape(-1, COORDINATES)
-            left = np.arange(len(ids))
+            left, open_ends = np.arange(len(ids), dtype=np.int32), np.zeros(len(ids), bool)
             while len(left):
                 cluster, left, i = [left[0]], left[1:], 0
+                unsure: list[tuple[int, np.ndarray]] = []
                 while i < len(cluster) and len(left):
                     agreement = (table[left] == table[cluster[i]]).mean(1)
-                    near = agreement >= MIN_AGREEMENT
+                    near = agreement >= SURE_AGREEMENT
                     out["a"].extend([ids[cluster[i]]] * int(near.sum()))
                     out["b"].extend(ids[j] for j in left[near])
+                    unsure.append((cluster[i], left[(agreement >= UNSURE_AGREEMENT) & ~near]))
                     cluster.extend(left[near])
                     left = left[~near]
                     i += 1
+                apart = np.zeros(len(ids), bool)
+                apart[left] = True
+                for own, maybe in unsure:
+                    others = maybe[apart[maybe]]
+                    open_ends[others] = True
+                    open_ends[own] |= len(others) > 0
+            out["group"].extend([None] * (len(out["a"]) - len(out["group"])))
+            for j in np.flatnonzero(open_ends):
+                out["group"].append(group)
+                out["a"].append(ids[j])
+                out["b"].append(ids[j])
         yield pa.RecordBatch.from_pydict(out, pa.schema([(x, pa.int64()) for x in out]))
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text that has any; repeated ones are numbered, so that all are distinct."""
+    word_hashes: dict[str, int] = {}
+    for batch in batches:
+        ids, listed = [], []
+        for doc_id, text in columns_in_rows([batch], "doc_id", "text"):
+            if len(word_hashes) > MAX_REMEMBERED:
+                word_hashes.clear()
+            found, counts = shingles(text, word_hashes)
+            if len(found):
+                number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                ids.append(doc_id)
+                listed.append(mix(np.repeat(found, counts) + number.astype(np.uint64) * _MIX).tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(listed, pa.binary())], ["doc_id", "shingles"])
+
+
+def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the texts of a group that are alike by their shingles."""
+    for batch in batches:
+        out: dict[str, list] = {"a": [], "b": []}
+        for ids, listed in columns_in_rows([batch], "ids", "shingles"):
+            sizes = np.array([len(x) // 8 for x in listed])
+            ends = np.cumsum(sizes)
+            kinds, numbers = np.unique(np.frombuffer(b"".join(listed), np.uint64), return_inverse=True)
+            left = np.arange(len(ids))
+            while len(left):
+                cluster, left, i = [left[0]], left[1:], 0
+                while i < len(cluster) and len(left):
+                    own = cluster[i]
+                    held = np.zeros(len(kinds), bool)
+                    held[numbers[ends[own] - sizes[own] : ends[own]]] = True
+                    shared = np.add.reduceat(held[numbers], ends - sizes, dtype=np.int64)[left]
+                    near = shared >= MIN_SIMILARITY * (sizes[left] + sizes[own] - shared)
+                    out["a"].extend([ids[own]] * int(near.sum()))
+                    out["b"].extend(ids[j] for j in left[near])
+                    cluster.extend(left[near])
+                    left = left[~near]
+                    i += 1
+        yield pa.RecordBatch.from_pydict(out, pa.schema([(x, pa.int64()) for x in out]))
+
+
+def _decide(unsure: DataFrame, source: DataFrame) -> DataFrame:
+    """Links (a, b) between texts (group, doc_id) of a group, by an exact comparison."""
+    listed = keep(
+        source.join(unsure.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+        .mapInArrow(_list_shingles, "doc_id bigint, shingles binary"),
+        "shingles",
+    )
+    return (
+        unsure.join(listed, "doc_id").groupBy("group")
+        .agg(F.collect_list(F.struct("doc_id", "shingles")).alias("texts"))
+        .select(F.col("texts.doc_id").alias("ids"), F.col("texts.shingles").alias("shingles"))
+        .mapInArrow(_exact_links, "a bigint, b bigint").distinct()
+    )
+
+
 def near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -168,8 +247,11 @@ def near_duplicates(
         signed.join(singles, ["code", "doc_id"], "left_semi").dropDuplicates(["doc_id"]),
         "distinct-signatures",
     )
-    links = keep(_bucket_links(singles), "near-links")
-    labels = component_labels(links)
+    met = keep(_bucket_links(singles), "near-links")
+    links = met.filter("group IS NULL").select("a", "b").distinct()
+    unsure = met.filter("group IS NOT NULL").select("group", F.col("a").alias("doc_id"))
+    links = links.unionByName(_decide(unsure, source))
+    labels = component_labels(keep(links, "confirmed-links"))
     twins = signed.select("doc_id", "code").join(
         F.broadcast(_hot_codes(signed)), "code", "left"
     )
@@ -203,7 +285,7 @@ def _hot_codes(signed: DataFrame, share: float = 0.001) -> DataFrame:
 
 
 def _bucket_links(singles: DataFrame) -> DataFrame:
-    """Links (a, b) between texts with distinct signatures that meet in a bucket and are alike."""
+    """What `_links` finds among texts with distinct signatures that meet in a bucket."""
     placed = singles.select("doc_id", F.posexplode("bands").alias("band", "key")).select(
         "doc_id", F.xxhash64("band", "key").alias("bucket")
     )
@@ -230,9 +312,11 @@ def _bucket_links(singles: DataFrame) -> DataFrame:
         groups.join(singles.select("doc_id", "signature"), "doc_id")
         .groupBy("bucket", "low", "high")
         .agg(F.collect_list(F.struct("doc_id", "signature")).alias("texts"))
-        .select(F.col("texts.doc_id").alias("ids"), F.col("texts.signature").alias("signatures"))
-        .mapInArrow(_links, "a bigint, b bigint")
-        .distinct()
+        .select(
+            F.xxhash64("bucket", "low", "high").alias("group"),
+            F.col("texts.doc_id").alias("ids"), F.col("texts.signature").alias("signatures"),
+        )
+        .mapInArrow(_links, "group bigint, a bigint, b bigint")
     )
 
 

@@ -123,10 +123,24 @@ def test_no_member_of_a_large_bucket_loses_its_link(spark, monkeypatch):
         table[60 + i, size // 2 : size // 2 + size // 8] = 150 + i
     rows = [(i, [7], row.tobytes()) for i, row in enumerate(table)]
     singles = spark.createDataFrame(rows, "doc_id long, bands array<long>, signature binary")
-    labels = dart_minhash.component_labels(dart_minhash._bucket_links(singles)).collect()
+    labels = dart_minhash.component_labels(dart_minhash._bucket_links(singles).filter("group IS NULL")).collect()
     assert {r.node: r.label for r in labels} == dict.fromkeys(range(72), 0)
 
 
+def test_pairs_near_the_limit_are_decided_by_their_shingles(spark):
+    """Made-up texts in pairs that share 77 to 82 hundredths of their shingles."""
+    rows, wanted = [], {}
+    for i in range(140):
+        own = [f"w{i}x{j}" for j in range(204)]
+        changed = own[: 179 + i % 7] + [f"v{i}x{j}" for j in range(25 - i % 7)]
+        rows += [(2 * i, " ".join(own)), (2 * i + 1, " ".join(changed))]
+        a, b = (set(zip(*(x[j:] for j in range(5)))) for x in (own, changed))
+        wanted[2 * i + 1] = 2 * i if len(a & b) >= 0.8 * len(a | b) else 2 * i + 1
+    assert len({own % 2 for own in wanted.values()}) == 2
+    got = dart_minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got if r.doc_id % 2} == wanted
+
+
 def test_chain_marginals_equal_enumeration():
     random, stay = np.random.default_rng(1), np.array([0.7, -1.3])
     lengths, wanted = [4, 1, 6], []
