@@ -2,7 +2,8 @@
 
 The tree's leaves partition all vectors. A query walks the tree best bin first: a priority queue
 yields leaves in the order of their centres' nearness. How many leaves are visited is found by
-widening the visits until sampled queries reach the wanted recall against an exact search.
+widening the visits until sampled queries reach the wanted recall against an exact search. A query
+whose leaves hold too few vectors goes on to further ones.
 """
 
 import heapq
@@ -41,13 +42,16 @@ class Tree:
     root: Node
     leaves: int
 
-    def leaf_order(self, query: np.ndarray, most: int) -> list[int]:
-        """Up to `most` leaves for a unit vector, best bin first."""
-        queue, order, ties = [(0.0, 0, self.root)], [], 0
-        while queue and len(order) < most:
+    def leaf_order(
+        self, query: np.ndarray, visits: int, sizes: np.ndarray | None = None, least: int = 0
+    ) -> list[int]:
+        """Leaves for a unit vector, best bin first: `visits`, and more until they hold `least` vectors."""
+        queue, order, ties, held = [(0.0, 0, self.root)], [], 0, 0
+        while queue and (len(order) < visits or held < least):
             _, _, node = heapq.heappop(queue)
             if not isinstance(node, Node):
                 order.append(node)
+                held += 0 if sizes is None else sizes[node]
                 continue
             for distance, child in zip(-(node.centres @ query), node.children, strict=True):
                 ties += 1
@@ -230,7 +234,8 @@ def _search(tree: Tree, candidates: DataFrame, queries: DataFrame, k: int, visit
         for batch in batches:
             if batch.num_rows:
                 units = _unit(_arrays(batch, "vec_id", "vector")[1])
-                orders = [shared.value.leaf_order(unit, visits) for unit in units]
+                # One more than k, as a query's own vector may be among them.
+                orders = [shared.value.leaf_order(unit, visits, sizes, k + 1) for unit in units]
                 owner = np.repeat(np.arange(batch.num_rows), [len(x) for x in orders])
                 yield batch.take(pa.array(owner)).append_column("leaf", pa.array(np.concatenate(orders)))
 
@@ -252,6 +257,9 @@ def _search(tree: Tree, candidates: DataFrame, queries: DataFrame, k: int, visit
         )
 
     placed = keep(candidates.select("vec_id", "vector").mapInArrow(place, schema), "leaves")
+    sizes = np.zeros(tree.leaves, np.int64)
+    for leaf, count in placed.groupBy("leaf").count().collect():
+        sizes[leaf] = count
     asked = keep(queries.select("vec_id", "vector").mapInArrow(visit, schema), "visits")
     met = pieces(asked, PIECE_QUERIES, "query_ids", "queries").join(
         pieces(placed, PIECE_VECTORS, "ids", "vectors"), "leaf"

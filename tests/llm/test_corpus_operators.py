@@ -205,6 +205,14 @@ def test_nearest_leaves_unusable_vectors_out_and_breaks_ties_by_id(spark):
     assert nearest.nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_nearest_goes_on_from_a_small_leaf(spark):
+    tree = nearest.Tree(nearest.Node(np.eye(2), [0, 1]), 2)
+    rows = [(i, [1.0, i / 100]) for i in range(10)] + [(10, [0.0, 1.0]), (11, [0.1, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    got = nearest._search(tree, table, table.filter("vec_id = 10"), 5, 1).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [11, 9, 8, 7, 6]
+
+
 def test_mixture_gives_shortages_to_siblings_before_other_branches(spark):
     leaves = spark.createDataFrame(
         [("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000)], "domain string, lang string, n_tokens long")
