@@ -77,6 +77,22 @@ def latest_mart(core: DataFrame, names: DataFrame = None, as_of=None) -> DataFra
     return latest.select(*MART_COLUMNS)
 
 
+def refreshed_mart(published: DataFrame, changed: DataFrame, names: DataFrame, replaced: bool = True) -> DataFrame:
+    """The mart after the days in ``changed`` were written to core, without reading core.
+
+    A published row gives way to a later day of its ticker and, if ``changed`` ``replaced`` the
+    stored rows of its days, to a changed row of the same day. Where core only gained rows, the
+    published row competes with those of its day. Either way the result is what ``latest_mart``
+    gives for the new core. Every row is labelled anew from ``names``.
+    """
+    values = [c for c in MART_COLUMNS if c != "company"]
+    standing = published.select(*values)
+    if replaced:
+        standing = standing.join(changed.select("ticker", "date").distinct(), ["ticker", "date"], "left_anti")
+    latest = latest_rows(standing.unionByName(latest_rows(changed).select(*values)))
+    return latest.join(names.select("ticker", "company"), "ticker", "left").select(*MART_COLUMNS)
+
+
 def with_ticker_key(df: DataFrame) -> DataFrame:
     """Add ``ticker_key``: the MD5 digest of the ticker's UTF-8 bytes in lower-case hex.
 

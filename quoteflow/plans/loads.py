@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators.bars import counted_bars
 from quoteflow.operators.daily import daily_summary, delta_window
-from quoteflow.operators.history import upsert_history
-from quoteflow.operators.mart import latest_mart, with_company
+from quoteflow.operators.history import KEY, upsert_history
+from quoteflow.operators.mart import latest_mart, refreshed_mart, with_company
 from quoteflow.operators.payloads import (
     accepted_bars, judge_payloads, latest_payload_bars, rejected_fetches,
 )
+from quoteflow.plans.load_history import LoadRecord
 from quoteflow.plans.warehouse import Warehouse
-from quoteflow.plans.workspace import stored_once
-from quoteflow.schemas import BARS, PAYLOAD_BARS
+from quoteflow.plans.workspace import fresh_root, stored_once
+from quoteflow.schemas import BARS, PAYLOAD_BARS, QUARANTINE
 
 
 class CoreExistsError(RuntimeError):
@@ -33,12 +34,13 @@ class CoreExistsError(RuntimeError):
 class RejectedPayloadsError(RuntimeError):
     """A strict load found invalid payloads and wrote nothing.
 
-    ``rejects`` names every one of them: ``fetch_id, ticker, fetched_at, reason``.
+    ``rejects`` names every one of them: ``fetch_id, ticker, fetched_at, reason``. ``folder`` holds
+    the same rows for whoever looks into the failure after the session has ended.
     """
 
-    def __init__(self, rejects: DataFrame, total: int):
-        self.rejects, self.total = rejects, total
-        super().__init__(f"{total} payload(s) rejected; the error's rejects name every fetch_id")
+    def __init__(self, rejects: DataFrame, total: int, folder: str):
+        self.rejects, self.total, self.folder = rejects, total, folder
+        super().__init__(f"{total} payload(s) rejected; the Parquet folder {folder} names each with its reason")
 
 
 def labelled_core(warehouse: Warehouse) -> DataFrame:
@@ -52,6 +54,19 @@ def publish_mart(warehouse: Warehouse) -> DataFrame:
     return warehouse.mart.read()
 
 
+def refresh_mart(warehouse: Warehouse, changed: DataFrame, replaced: bool = True) -> DataFrame:
+    """Bring the mart up to date after ``changed`` days were written to core; return it as stored.
+
+    Reads the published mart, which has one row per ticker, and the changed days; only a warehouse
+    without a mart has its whole core read. ``replaced`` as for ``refreshed_mart``.
+    """
+    if not warehouse.mart.exists():
+        return publish_mart(warehouse)
+    fresh = refreshed_mart(warehouse.mart.read(), changed, warehouse.names.read(), replaced)
+    warehouse.mart.replace(stored_once(fresh, "mart"))
+    return warehouse.mart.read()
+
+
 def _raw_bars(warehouse: Warehouse) -> DataFrame:
     return warehouse.raw.read().select(*BARS.fieldNames())
 
@@ -64,11 +79,15 @@ def full_load(bars: DataFrame, names: DataFrame, warehouse: Warehouse, ties: str
     """
     if warehouse.core.exists() and not overwrite:
         raise CoreExistsError(f"core history exists under {warehouse.root}; pass overwrite=True")
-    warehouse.raw.replace(bars)
-    warehouse.names.replace(names)
-    summary = daily_summary(counted_bars(_raw_bars(warehouse)), ties)
-    warehouse.core.replace(with_company(summary, names))
-    publish_mart(warehouse)
+    with LoadRecord(warehouse) as record:
+        with record.replacing("raw"):
+            warehouse.raw.replace(bars)
+        warehouse.names.replace(names)
+        summary = daily_summary(counted_bars(_raw_bars(warehouse)), ties)
+        with record.replacing("core"):
+            warehouse.core.replace(with_company(summary, names))
+        with record.replacing("mart"):
+            publish_mart(warehouse)
     return labelled_core(warehouse)
 
 
@@ -82,19 +101,24 @@ def incremental_load(bars: DataFrame, names: DataFrame, warehouse: Warehouse, as
     """
     if mode not in ("upsert", "append"):
         raise ValueError(f"mode must be 'upsert' or 'append', got {mode!r}")
-    warehouse.raw.replace(bars)
-    warehouse.names.replace(names)
-    raw = delta_window(warehouse.raw.read(with_partitions=True), as_of, since)
-    summary = daily_summary(counted_bars(raw.select(*BARS.fieldNames())), ties)
-    delta = stored_once(with_company(summary, names), "delta")
-    if delta.isEmpty():
-        return labelled_core(warehouse)
-    if mode == "append":
-        warehouse.core.append(delta)
-    else:
-        stored = delta_window(warehouse.core.read(with_partitions=True), as_of, since, ts="date")
-        warehouse.core.replace_partitions(upsert_history(stored.drop("day"), delta))
-    publish_mart(warehouse)
+    with LoadRecord(warehouse) as record:
+        with record.replacing("raw"):
+            warehouse.raw.replace(bars)
+        warehouse.names.replace(names)
+        raw = delta_window(warehouse.raw.read(with_partitions=True), as_of, since)
+        summary = daily_summary(counted_bars(raw.select(*BARS.fieldNames())), ties)
+        delta = stored_once(with_company(summary, names), "delta")
+        if delta.isEmpty():
+            return labelled_core(warehouse)
+        if mode == "append":
+            record.merged(mode, None, delta)
+            warehouse.core.append(delta)
+        else:
+            stored = delta_window(warehouse.core.read(with_partitions=True), as_of, since, ts="date").drop("day")
+            record.merged(mode, stored.join(delta, KEY, "left_semi"), delta)
+            warehouse.core.replace_partitions(upsert_history(stored, delta))
+        with record.replacing("mart"):
+            refresh_mart(warehouse, delta, replaced=mode == "upsert")
     return labelled_core(warehouse)
 
 
@@ -111,8 +135,11 @@ def load_payloads(payloads: DataFrame, warehouse: Warehouse, on_error: str = "fa
     rejects = rejected_fetches(judged)
     if on_error == "quarantine":
         quarantine(rejects, warehouse)
-    elif total := rejects.count():
-        raise RejectedPayloadsError(rejects, total)
+    elif not rejects.isEmpty():
+        folder = fresh_root(warehouse.spark, "rejected-payloads")
+        rejects.write.parquet(folder)
+        rejects = warehouse.spark.read.schema(QUARANTINE).parquet(folder)
+        raise RejectedPayloadsError(rejects, rejects.count(), folder)
     warehouse.raw.replace(accepted_bars(judged))
     return warehouse.raw.read()
 

@@ -42,7 +42,8 @@ def summary_with_company_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.with_company(read_day_summaries(spark, tables_dir), read_tickers(spark, tables_dir))
 
 
-def _mart_sql(where: str) -> str:
+def mart_sql(core: str, where: str = "") -> str:
+    """The mart of ``core``: the name of a table, or a statement in brackets."""
     return f"""
 SELECT date, ticker, company, day_volume, day_open, day_close, diff_exchange,
        max_volume_interval, high_interval, low_interval FROM (
@@ -50,12 +51,12 @@ SELECT date, ticker, company, day_volume, day_open, day_close, diff_exchange,
     h.date DESC, h.max_volume_interval NULLS LAST, h.high_interval NULLS LAST,
     h.low_interval NULLS LAST, h.day_volume NULLS LAST, h.day_open NULLS LAST,
     h.day_close NULLS LAST, h.diff_exchange NULLS LAST) AS rn
-  FROM day_summaries h LEFT JOIN tickers t ON t.ticker = h.ticker {where})
+  FROM {core} h LEFT JOIN tickers t ON t.ticker = h.ticker {where})
 WHERE rn = 1"""
 
 
-LATEST_MART_SQL = _mart_sql("")
-MART_AS_OF_SQL = _mart_sql(f"WHERE h.date <= TIMESTAMP '{MART_AS_OF}'")
+LATEST_MART_SQL = mart_sql("day_summaries")
+MART_AS_OF_SQL = mart_sql("day_summaries", f"WHERE h.date <= TIMESTAMP '{MART_AS_OF}'")
 MART_SURROGATE_KEY_SQL = f"SELECT *, md5(ticker) AS ticker_key FROM ({LATEST_MART_SQL})"
 
 CURRENT_NAMES_SQL = """

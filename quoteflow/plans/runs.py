@@ -7,14 +7,15 @@ about, read back from storage.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteflow.operators.mart import ticker_dimension
+from quoteflow.operators.daily import daily_delta
+from quoteflow.operators.mart import latest_mart, ticker_dimension
 from quoteflow.plans import loads
 from quoteflow.plans.oracle import with_summary, with_summary_of
 from quoteflow.plans.payloads import _ENTRIES_SQL, _GOOD_SQL, _LATEST_BODY_SQL, PAYLOAD_PARSE_SQL
-from quoteflow.plans.marts import CURRENT_NAMES_SQL
+from quoteflow.plans.marts import CURRENT_NAMES_SQL, mart_sql
 from quoteflow.plans.summaries import DAILY_SUMMARY_ALL_TIES_SQL, DAILY_SUMMARY_LEGACY_SQL
 from quoteflow.plans.warehouse import Warehouse
-from quoteflow.plans.workspace import fresh_root
+from quoteflow.plans.workspace import fresh_root, stored_once
 from quoteflow.schemas import BARS, CORE_COLUMNS
 from quoteflow.sources import (
     read_bars, read_day_summaries, read_payloads, read_ticker_updates, read_tickers,
@@ -71,6 +72,27 @@ def incremental_backfill_job(spark: SparkSession, tables_dir: str, root: str = N
     return _incremental(spark, tables_dir, root, "upsert", BACKFILL_FROM)
 
 
+def mart_refresh_job(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
+    """The published mart brought up to date from yesterday's summaries, without the rest of core."""
+    wh = _warehouse(spark, root, "mart-refresh")
+    names = read_tickers(spark, tables_dir)
+    wh.names.replace(names)
+    wh.mart.replace(latest_mart(read_day_summaries(spark, tables_dir), names))
+    yesterday = stored_once(daily_delta(read_bars(spark, tables_dir), RUN_DATE), "yesterday")
+    return loads.refresh_mart(wh, yesterday)
+
+
+def layer_history_job(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
+    """What a backfill, a daily append and a full load, run one after the other, did to each layer."""
+    wh = Warehouse(spark, root or fresh_root(spark, "layer-history"), record_loads=True)
+    wh.core.replace(read_day_summaries(spark, tables_dir))
+    bars, names = read_bars(spark, tables_dir), read_tickers(spark, tables_dir)
+    loads.incremental_load(bars, names, wh, as_of=RUN_DATE, since=BACKFILL_FROM)
+    loads.incremental_load(bars, names, wh, as_of=RUN_DATE, mode="append")
+    loads.full_load(bars, names, wh, overwrite=True)
+    return wh.load_history.read()
+
+
 def payload_full_load_job(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
     """Full load from the landed responses; returns the rebuilt core."""
     wh = _warehouse(spark, root, "payload-full-load")
@@ -141,6 +163,39 @@ INCREMENTAL_LOAD_SQL = _incremental_sql(_YESTERDAY, keep_keys=False)
 INCREMENTAL_LOAD_APPEND_SQL = _incremental_sql(_YESTERDAY, keep_keys=True)
 INCREMENTAL_BACKFILL_SQL = _incremental_sql(f"TIMESTAMP '{BACKFILL_FROM}'", keep_keys=False)
 
+# The refreshed mart equals the one rebuilt from all of the new core.
+MART_REFRESH_SQL = mart_sql(f"({INCREMENTAL_LOAD_SQL})")
+
+LAYER_HISTORY_SQL = with_summary(f""",
+backfill AS (SELECT ticker, date FROM summary
+             WHERE date >= TIMESTAMP '{BACKFILL_FROM}' AND date < TIMESTAMP '{RUN_DATE}'),
+yesterday AS (SELECT ticker, date FROM summary WHERE date >= {_YESTERDAY} AND date < TIMESTAMP '{RUN_DATE}'),
+replaced AS (SELECT ticker, date FROM day_summaries WHERE (ticker, date) IN (SELECT (ticker, date) FROM backfill)),
+core_1 AS (SELECT ticker, date FROM day_summaries WHERE (ticker, date) NOT IN (SELECT (ticker, date) FROM backfill)
+           UNION ALL SELECT * FROM backfill),
+core_2 AS (SELECT * FROM core_1 UNION ALL SELECT * FROM yesterday),
+mart_1 AS (SELECT ticker, max(date) AS date FROM core_1 GROUP BY ticker),
+mart_2 AS (SELECT ticker, max(date) AS date FROM core_2 GROUP BY ticker),
+mart_3 AS (SELECT ticker, max(date) AS date FROM summary GROUP BY ticker),
+landed AS (SELECT date_trunc('day', ts) AS date FROM bars),
+rows AS (
+  SELECT v AS version, 'raw' AS layer, date, 'replace' AS kind, CAST(v > 1 AS INT) AS gone, 1 AS come
+  FROM landed, range(1, 4) r(v)
+  UNION ALL SELECT 1, 'core', date, 'upsert', 1, 0 FROM replaced
+  UNION ALL SELECT 1, 'core', date, 'upsert', 0, 1 FROM backfill
+  UNION ALL SELECT 1, 'mart', date, 'replace', 0, 1 FROM mart_1
+  UNION ALL SELECT 2, 'core', date, 'append', 0, 1 FROM yesterday
+  UNION ALL SELECT 2, 'mart', date, 'replace', 1, 0 FROM mart_1
+  UNION ALL SELECT 2, 'mart', date, 'replace', 0, 1 FROM mart_2
+  UNION ALL SELECT 3, 'core', date, 'replace', 1, 0 FROM core_2
+  UNION ALL SELECT 3, 'core', date, 'replace', 0, 1 FROM summary
+  UNION ALL SELECT 3, 'mart', date, 'replace', 1, 0 FROM mart_2
+  UNION ALL SELECT 3, 'mart', date, 'replace', 0, 1 FROM mart_3
+)
+SELECT version, layer, CAST(date AS TIMESTAMP) AS date, kind, CAST(sum(gone) AS BIGINT) AS rows_removed,
+       CAST(sum(come) AS BIGINT) AS rows_added
+FROM rows GROUP BY version, layer, date, kind""")
+
 PAYLOAD_LOAD_QUARANTINE_SQL = PAYLOAD_PARSE_SQL
 
 PAYLOAD_FULL_LOAD_SQL = with_summary_of(

@@ -49,6 +49,20 @@ class Layer:
             stored = self.spark.createDataFrame([], self._stored_schema())
         return stored if with_partitions else stored.select(*self.schema.fieldNames())
 
+    def read_around(self, df: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``df`` has rows in, with the partition columns.
+
+        The partitions go into the filter as literals, so Spark lists and opens no others. There
+        are at most as many as the layer has folders for the days of ``df``.
+        """
+        names = list(self.partitions)
+        values = df.select(*[e.alias(n) for n, (e, _) in self.partitions.items()]).distinct().collect()
+        folder = F.concat_ws("/", *[F.col(n).cast("string") for n in names])
+        found = F.col(names[0]).isin(sorted({v[0] for v in values}))
+        if len(names) > 1:
+            found = found & folder.isin(sorted("/".join(map(str, v)) for v in values))
+        return self.read(with_partitions=True).where(found)
+
     def _writer(self, df: DataFrame):
         """Rows shaped for the layer, those of a partition together and sorted within files."""
         rows = df.select(*[
@@ -75,7 +89,7 @@ class Layer:
         self._writer(df).mode("append").parquet(self.path)
 
 
-def _by_day(column: str) -> dict:
+def by_day(column: str) -> dict:
     return {"day": (day_of(F.col(column)), T.DateType())}
 
 
@@ -87,13 +101,17 @@ class Warehouse:
     * ``names``: the current ticker-to-company dimension, which labels core and mart on read.
     * ``mart``: each ticker's latest day, replaced as a whole.
     * ``quarantine``: rejected payloads with their reason, once per fetch.
+    * ``load_history``: what each load removed and added, kept when ``record_loads`` is set.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, record_loads: bool = False):
         self.spark = spark
+        self.record_loads = record_loads
         self.root = root.rstrip("/")
-        self.raw = Layer(spark, f"{self.root}/raw", schemas.PAYLOAD_BARS, _by_day("ts"), ("ticker", "ts"))
-        self.core = Layer(spark, f"{self.root}/core", schemas.CORE, _by_day("date"))
+        self.raw = Layer(spark, f"{self.root}/raw", schemas.PAYLOAD_BARS, by_day("ts"), ("ticker", "ts"))
+        self.core = Layer(spark, f"{self.root}/core", schemas.CORE, by_day("date"))
         self.names = Layer(spark, f"{self.root}/names", schemas.TICKERS)
         self.mart = Layer(spark, f"{self.root}/mart", schemas.MART)
         self.quarantine = Layer(spark, f"{self.root}/quarantine", schemas.QUARANTINE)
+        self.load_history = Layer(
+            spark, f"{self.root}/load_history", schemas.LOAD_HISTORY, sort_by=("version", "layer", "date"))

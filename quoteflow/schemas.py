@@ -38,6 +38,14 @@ PAYLOAD_BARS = _struct(
 
 QUARANTINE = _struct(("fetch_id", _L), ("ticker", _S), ("fetched_at", _TS), ("reason", _S))
 
+LOAD_HISTORY = _struct(
+    ("version", _L), ("layer", _S), ("date", _TS), ("kind", _S), ("rows_removed", _L), ("rows_added", _L),
+)
+
+FETCH_FAILURES = _struct(
+    ("fetch_id", _L), ("ticker", _S), ("failed_at", _TS), ("attempts", T.IntegerType()), ("cause", _S)
+)
+
 SUMMARY = _struct(
     ("date", _TS), ("day_volume", _L), ("date_start", _TS), ("day_open", _D), ("date_end", _TS),
     ("day_close", _D), ("diff_exchange", _D), ("max_volume", _L), ("max_volume_interval", _TS),

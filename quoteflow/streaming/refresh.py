@@ -6,10 +6,12 @@ The landing folder is read as a file stream (oldest files first) and each micro-
 1. parse and validate the batch's payloads; rejects not yet quarantined are added there;
 2. merge the accepted bars into the stream's current bars, where per ticker and minute the
    newest fetch wins (then the highest fetch id), so a late file never displaces newer bars;
-   only the (day, ticker bucket) partitions the batch touches are rewritten;
-3. recompute the summaries of exactly the ticker-days the batch touched and upsert them into
-   core, rewriting only those days;
-4. replace the mart as a whole.
+3. recompute the summaries of exactly the ticker-days the batch touched and upsert them into core;
+4. bring the mart up to date from these summaries and replace it as a whole.
+
+Bars and core are split by day and ticker bucket. A batch reads and rewrites only the partitions it
+has bars for: their names are literals in the filter, so the cost of a batch follows from what
+landed and not from what is stored.
 
 Every step is a deterministic function of the landed files, so a batch re-run after a
 failure, or a file landing twice, leaves the same state. Progress lives in the stream's
@@ -22,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteflow.functions.time import day_of
 from quoteflow.operators.bars import counted_bars
 from quoteflow.operators.daily import daily_summary
 from quoteflow.operators.history import upsert_history
@@ -30,12 +31,13 @@ from quoteflow.operators.mart import with_company
 from quoteflow.operators.payloads import (
     accepted_bars, judge_payloads, latest_payload_bars, rejected_fetches,
 )
-from quoteflow.plans.loads import labelled_core, publish_mart, quarantine
-from quoteflow.plans.warehouse import Layer, Warehouse
-from quoteflow.schemas import PAYLOAD_BARS, PAYLOADS
+from quoteflow.plans.loads import labelled_core, quarantine, refresh_mart
+from quoteflow.plans.warehouse import Layer, Warehouse, by_day
+from quoteflow.plans.workspace import stored_once
+from quoteflow.schemas import CORE, PAYLOAD_BARS, PAYLOADS
 
-# Tickers are spread over this many buckets inside each day of the current-bars layer, so a
-# batch rewrites the bars of the tickers it touched rather than whole days.
+# Tickers are spread over this many buckets inside each day of bars and core, so a batch rewrites
+# the tickers around those it touched rather than whole days.
 BUCKETS = 16
 
 
@@ -44,14 +46,9 @@ class StreamWarehouse(Warehouse):
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         super().__init__(spark, root)
-        self.buckets = buckets
-        self.raw = Layer(
-            spark, f"{self.root}/current_bars", PAYLOAD_BARS,
-            {
-                "day": (day_of(F.col("ts")), T.DateType()),
-                "bucket": (F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int"), T.IntegerType()),
-            },
-        )
+        bucket = F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int"), T.IntegerType()
+        self.raw = Layer(spark, f"{self.root}/current_bars", PAYLOAD_BARS, {**by_day("ts"), "bucket": bucket})
+        self.core = Layer(spark, f"{self.root}/core", CORE, {**by_day("date"), "bucket": bucket})
 
 
 def refresh_batch(batch: DataFrame, warehouse: StreamWarehouse) -> None:
@@ -62,22 +59,16 @@ def refresh_batch(batch: DataFrame, warehouse: StreamWarehouse) -> None:
         bars = accepted_bars(judged)
         if bars.isEmpty():
             return
-        keyed = bars.select("*", *[e.alias(n) for n, (e, _) in warehouse.raw.partitions.items()])
-        parts = keyed.select("day", "bucket").distinct()
-        stored = warehouse.raw.read(with_partitions=True).join(parts, ["day", "bucket"], "left_semi")
-        merged = latest_payload_bars(
-            stored.select(*PAYLOAD_BARS.fieldNames()).unionByName(bars.select(*PAYLOAD_BARS.fieldNames()))
-        )
-        warehouse.raw.replace_partitions(merged)
-
-        touched = keyed.select("ticker", "day").distinct()
-        day_bars = warehouse.raw.read(with_partitions=True).join(touched, ["ticker", "day"], "left_semi")
+        stored = warehouse.raw.read_around(bars).select(*PAYLOAD_BARS.fieldNames())
+        warehouse.raw.replace_partitions(latest_payload_bars(stored.unionByName(bars)))
+
+        touched = bars.select("ticker", F.to_date("ts").alias("day")).distinct()
+        day_bars = warehouse.raw.read_around(bars).join(touched, ["ticker", "day"], "left_semi")
         fresh = daily_summary(counted_bars(day_bars.drop("day", "bucket")))
-        days = touched.select("day").distinct()
-        stored_core = warehouse.core.read(with_partitions=True).join(days, "day", "left_semi")
-        named = with_company(fresh, warehouse.names.read())
-        warehouse.core.replace_partitions(upsert_history(stored_core.drop("day"), named))
-        publish_mart(warehouse)
+        changed = stored_once(with_company(fresh, warehouse.names.read()), "changed-days")
+        stored_core = warehouse.core.read_around(changed).select(*CORE.fieldNames())
+        warehouse.core.replace_partitions(upsert_history(stored_core, changed))
+        refresh_mart(warehouse, changed)
     finally:
         judged.unpersist()
 
