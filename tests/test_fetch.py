@@ -1,27 +1,53 @@
-"""The parallel fetcher lands one payload per ticker, and landed bodies parse as bars."""
+"""The parallel fetcher: answers land once, failures stay apart; made-up services answer here."""
 
+import datetime as dt
 import json
 
 from quoteflow import schemas
 from quoteflow.operators.payloads import parse_payloads
-from quoteflow.sources.fetch import land_payloads
+from quoteflow.sources.fetch import Answer, Retries, answers_folder, fetch, requests_for
 
+AT = dt.datetime(2024, 1, 2, 9, 31, 0, 250)
 
-def fake_transport(ticker):
-    # A made-up quote service: one bar per ticker, failing for one symbol.
-    if ticker == "DOWN":
+
+def service(request):
+    if request["ticker"] == "DOWN":
         raise TimeoutError("no answer")
     bar = {"1. open": "1.0", "2. high": "2.0", "3. low": "0.5", "4. close": "1.5", "5. volume": "10"}
-    return json.dumps({"Time Series (1min)": {"2024-01-02 09:30:00": bar}, "request": ticker})
+    body = json.dumps({"Time Series (1min)": {"2024-01-02 09:30:00": bar}, "request": request["ticker"]})
+    return Answer({"NULL": None, "EMPTY": ""}.get(request["ticker"], body), AT)
 
 
-def test_fetch_lands_every_ticker_once(spark, tmp_path):
-    tickers = spark.createDataFrame(
-        [("AAA", "A"), ("BBB", "B"), ("DOWN", "D"), ("AAA", "A")], schemas.TICKERS)
-    landed = land_payloads(tickers, fake_transport, str(tmp_path / "landing"), parallelism=3)
-    assert landed.schema == schemas.PAYLOADS
-    rows = landed.collect()
-    assert sorted(r.ticker for r in rows) == ["AAA", "BBB", "DOWN"]
-    bars, rejects = parse_payloads(landed)
+def test_every_ticker_is_requested_once_and_failures_never_land(spark, tmp_path):
+    names = ["AAA", "BBB", "DOWN", "AAA", "NULL", "EMPTY", None]
+    tickers = spark.createDataFrame([(t, "x") for t in names], schemas.TICKERS)
+    folder, quick = str(tmp_path / "fetched"), Retries(attempts=2, first_pause=0)
+    answers, failures = fetch(requests_for(tickers), service, folder, tasks=3, retries=quick)
+    assert answers.schema == schemas.PAYLOADS and failures.schema == schemas.FETCH_FAILURES
+    rows = {r.ticker: r for r in answers.collect()}
+    assert sorted(rows) == ["AAA", "BBB", "EMPTY", "NULL"] and answers.count() == 4
+    assert rows["NULL"].payload is None and rows["EMPTY"].payload == "" and rows["AAA"].fetched_at == AT
+    assert [(r.ticker, r.attempts, r.cause) for r in failures.collect()] == [("DOWN", 2, "TimeoutError: no answer")]
+    bars, rejects = parse_payloads(answers)
     assert sorted(r.ticker for r in bars.collect()) == ["AAA", "BBB"]
-    assert [(r.ticker, r.reason) for r in rejects.collect()] == [("DOWN", "not_json")]
+
+    again, _ = fetch(requests_for(tickers.limit(1)), service, folder, tasks=1, retries=quick)
+    assert again.count() == 1
+    landing = spark.read.schema(schemas.PAYLOADS).parquet(answers_folder(folder))
+    assert landing.count() == 5 and landing.where("ticker = 'DOWN'").isEmpty()
+
+
+def test_a_request_is_repeated_until_it_succeeds(spark, tmp_path):
+    marks = str(tmp_path)
+
+    def shaky(request):
+        with open(f"{marks}/{request['ticker']}", "a+") as seen:
+            seen.write("x")
+            seen.seek(0)
+            if len(seen.read()) < 3:
+                raise ConnectionError("reset")
+        return Answer("{}")
+
+    requests = requests_for(spark.createDataFrame([("AAA", "x")], schemas.TICKERS))
+    answers, failures = fetch(requests, shaky, str(tmp_path / "fetched"), tasks=1, retries=Retries(3, 0))
+    assert answers.count() == 1 and failures.isEmpty()

@@ -3,9 +3,12 @@
 import os
 
 from quoteflow.operators.bars import counted_bars
-from quoteflow.operators.daily import daily_summary, delta_window
+from quoteflow.operators.daily import daily_delta, daily_summary, delta_window
+from quoteflow.operators.mart import latest_mart
+from quoteflow.plans.loads import refresh_mart
 from quoteflow.plans.warehouse import Warehouse
-from quoteflow.sources import read_bars
+from quoteflow.sources import read_bars, read_day_summaries, read_tickers
+from quoteflow.streaming.refresh import StreamWarehouse
 
 
 def _plan(df):
@@ -28,3 +31,26 @@ def test_delta_reads_only_its_days_of_a_stored_layer(spark, sf, tmp_path):
     assert "PushedFilters" in plan
     days = {r.day.isoformat() for r in delta.select("day").distinct().collect()}
     assert days == {"2026-03-27"}
+
+
+def test_a_batch_reads_only_its_partitions(spark, sf, tmp_path):
+    wh = StreamWarehouse(spark, os.path.join(str(tmp_path), "wh"), buckets=4)
+    bars = read_bars(spark, sf)
+    wh.raw.replace(bars)
+    batch = bars.where("ts >= '2026-03-10' AND ts < '2026-03-11' AND ticker = 'KQZ'")
+    around = wh.raw.read_around(batch)
+    filters = _plan(around).split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    assert "day#" in filters and "2026-03-10" in filters
+    parts = around.select("day", "bucket").distinct().collect()
+    assert [p.day.isoformat() for p in parts] == ["2026-03-10"]
+    assert len(around.inputFiles()) < len(wh.raw.read().inputFiles())
+    assert wh.raw.read_around(bars.limit(0)).isEmpty()
+
+
+def test_refreshed_mart_reads_no_core(spark, sf, tmp_path):
+    wh = Warehouse(spark, os.path.join(str(tmp_path), "wh"))
+    names = read_tickers(spark, sf)
+    wh.names.replace(names)
+    wh.mart.replace(latest_mart(read_day_summaries(spark, sf), names))
+    refresh_mart(wh, daily_delta(read_bars(spark, sf), "2026-03-28"))
+    assert not wh.core.exists() and wh.mart.read().count() > 0

@@ -1,13 +1,15 @@
 """Small tables with results worked out by hand; all bars, names and fetches are made up."""
 
 import datetime as dt
+import json
 
 from quoteflow import schemas
 from quoteflow.operators import bars as ops
 from quoteflow.operators.bars import counted_bars
 from quoteflow.operators.daily import daily_movers
 from quoteflow.operators.history import price_changes
-from quoteflow.operators.payloads import feed_health
+from quoteflow.operators.mart import refreshed_mart
+from quoteflow.operators.payloads import feed_health, parse_payloads
 from quoteflow.operators.resample import gapless_minutes
 
 
@@ -84,3 +86,30 @@ def test_copies_conflicts_late_rows_gaps_and_revisions(spark):
     assert rows(ops.late_bars(bars), "date") == [("A", at(2), 2, at(4))]
     assert rows(ops.ticker_day_gaps(bars), "date") == [("A", at(3))]
     assert rows(ops.bar_revisions(bars), "ts") == [("A", at(2, 9), 2, at(2, 10), at(4), True)]
+
+
+def test_the_mart_follows_changed_days(spark):
+    def days(*rows):
+        filled = [(t, at(d), "old", v, 1.0, 1.0, 0.0, peak, None, None) for t, d, v, peak in rows]
+        return spark.createDataFrame(
+            filled, "ticker string, date timestamp_ntz, company string, day_volume bigint, day_open double, "
+            "day_close double, diff_exchange double, max_volume_interval timestamp_ntz, "
+            "high_interval timestamp_ntz, low_interval timestamp_ntz")
+    published = days(("A", 2, 10, at(2, 9)), ("B", 5, 20, None), ("C", 3, 30, at(3, 9)), ("D", 2, 40, None))
+    changed = days(("A", 3, 11, None), ("B", 4, 21, None), ("C", 3, 31, at(3, 11)), ("E", 1, 50, None))
+    names = spark.createDataFrame([("A", "Alpha"), ("D", "Delta")], schemas.TICKERS)
+    pick = lambda df: rows(df.select("ticker", "date", "company", "day_volume"), "ticker")
+    new = [("A", at(3), "Alpha", 11), ("B", at(5), None, 20), ("C", at(3), None, 31), ("D", at(2), "Delta", 40),
+           ("E", at(1), None, 50)]
+    assert pick(refreshed_mart(published, changed, names)) == new
+    # Added beside the stored row of its day, C's later peak loses to the earlier one.
+    new[2] = ("C", at(3), None, 30)
+    assert pick(refreshed_mart(published, changed, names, replaced=False)) == new
+
+
+def test_a_very_long_string_under_another_key_rejects_nothing(spark):
+    body = json.dumps({"Time Series (1min)": {"2024-01-02 09:30:00": {
+        "1. open": "1", "2. high": "1", "3. low": "1", "4. close": "1", "5. volume": "1"}}, "note": "x" * 21_000_000})
+    landed = spark.createDataFrame([(1, "A", at(2), at(2), body)], schemas.PAYLOADS)
+    bars, rejects = parse_payloads(landed)
+    assert bars.count() == 1 and rejects.isEmpty()
