@@ -8,11 +8,10 @@ sum of the smaller weights over the sum of the larger ones.
 """
 
 import functools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,23 +21,37 @@ from quoteflow.llm.dart_minhash import mix
 COORDINATES = 128
 #: Terms draw their variates from tables with this many rows, each table at a row of its own.
 _ROWS = 1 << 11
-#: Words whose codes a task remembers, and the longest of them.
-_MAX_WORDS, _MAX_WORD_CHARS = 200_000, 40
+#: Terms whose values are compared at once: their tables stay in the processor's cache.
+_TERMS_AT_ONCE = 1_024
+#: Places in a word after which a letter's factor repeats.
+_FACTORS = 1 << 12
 
 
-class _WordCodes(dict):
-    def __missing__(self, word: str) -> int:
-        code = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
-        if len(word) <= _MAX_WORD_CHARS:
-            if len(self) >= _MAX_WORDS:
-                self.clear()
-            self[word] = code
-        return code
-
-
-def weighted_terms(text: str, codes: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+@functools.cache
+def _letters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether a byte is white space, a number for each byte, and a factor for each place in a word."""
+    spaces = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+    return spaces, mix(np.arange(1, 257, dtype=np.uint64)), mix(np.arange(257, 257 + _FACTORS, dtype=np.uint64)) | np.uint64(1)
+
+
+def word_codes(text: str) -> np.ndarray:
+    """A hash of each word: the sum of its bytes' numbers, each times the factor of its place."""
+    spaces, numbers, factors = _letters()
+    letters = np.frombuffer(f" {text.lower()} ".encode("utf-8", "surrogatepass"), np.uint8)
+    edges = np.flatnonzero(np.diff(spaces[letters])) + 1
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    ends = np.cumsum(sizes)
+    place = np.arange(ends[-1])
+    inside = place + np.repeat(starts - ends + sizes, sizes)
+    factor = factors[(place - np.repeat(ends - sizes, sizes)) & (_FACTORS - 1)]
+    return np.add.reduceat(numbers[letters[inside]] * factor, ends - sizes)
+
+
+def weighted_terms(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a text's word pairs and their counts. A single word is a term of its own."""
-    words = np.array([codes[word] for word in text.lower().split()], np.uint64)
+    words = word_codes(text)
     if len(words) > 1:
         words = mix(words[:-1]) ^ words[1:]
     return np.unique(mix(words), return_counts=True)
@@ -61,34 +74,35 @@ def samples(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     if not len(terms):
         return np.zeros(COORDINATES, np.uint16)
     r, at_one, beta, log_c = _variates()
-    row = (terms % np.uint64(_ROWS)).astype(np.intp)
-    own = ((terms >> np.uint64(32)) % np.uint64(_ROWS)).astype(np.intp)
-    values = at_one.take(row, 0)
-    heavy = np.flatnonzero(weights > 1)
-    if len(heavy):
-        at = row[heavy]
-        level = np.floor(np.log(weights[heavy])[:, None].astype(np.float32) / r[at] + beta[at])
-        values[heavy] -= r[at] * level
-    values += log_c.take(own, 0)
-    bits = np.ascontiguousarray(values.min(0)).view(np.uint32).astype(np.uint64)
+    least = np.full(COORDINATES, np.inf, np.float32)
+    values, others = np.empty((2, min(len(terms), _TERMS_AT_ONCE), COORDINATES), np.float32)
+    for i in range(0, len(terms), _TERMS_AT_ONCE):
+        some, weight = terms[i : i + _TERMS_AT_ONCE], weights[i : i + _TERMS_AT_ONCE]
+        row = (some % np.uint64(_ROWS)).astype(np.intp)
+        own = ((some >> np.uint64(32)) % np.uint64(_ROWS)).astype(np.intp)
+        value = at_one.take(row, 0, values[: len(some)], "clip")
+        heavy = np.flatnonzero(weight > 1)
+        if len(heavy):
+            at = row[heavy]
+            level = np.floor(np.log(weight[heavy])[:, None].astype(np.float32) / r[at] + beta[at])
+            value[heavy] -= r[at] * level
+        value += log_c.take(own, 0, others[: len(some)], "clip")
+        np.minimum(least, value.min(0), out=least)
+    bits = least.view(np.uint32).astype(np.uint64)
     return (mix(bits) % np.uint64(65535) + np.uint64(1)).astype(np.uint16)
 
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text column, in hexadecimal; a null text counts as empty.
 
-    Equal texts have equal fingerprints, whatever table they stand in. Case and the kind of white
-    space between words make no difference.
+    Equal texts have equal fingerprints, whatever table they stand in. Case and the amount of
+    ASCII white space between words make no difference.
     """
 
     @F.pandas_udf("string")
-    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codes = _WordCodes()
-        for texts in batches:
-            yield pd.Series([
-                samples(*weighted_terms(text or "", codes)).astype("<u2").tobytes().hex()
-                for text in texts
-            ], dtype=object)
+    def sign(texts: pd.Series) -> pd.Series:
+        return pd.Series(
+            [samples(*weighted_terms(text or "")).astype("<u2").tobytes().hex() for text in texts], dtype=object)
 
     return sign(text)
 

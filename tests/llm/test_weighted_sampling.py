@@ -30,10 +30,10 @@ def test_samples_agree_as_often_as_the_generalised_jaccard_similarity():
 
 def test_terms_are_word_pairs_with_their_counts():
     words = "a b a b c".split()
-    _, counts = ws.weighted_terms(" A b\ta  b\nc ", ws._WordCodes())
+    _, counts = ws.weighted_terms(" A b\ta  b\nc ")
     assert sorted(counts) == sorted(Counter(zip(words, words[1:])).values())
-    assert len(ws.weighted_terms("one", ws._WordCodes())[0]) == 1
-    assert len(ws.weighted_terms(" \n", ws._WordCodes())[0]) == 0
+    assert len(ws.weighted_terms("one")[0]) == 1
+    assert len(ws.weighted_terms(" \n")[0]) == 0
 
 
 def test_columns_handle_null_empty_long_and_repeated_texts(spark):
@@ -48,3 +48,10 @@ def test_columns_handle_null_empty_long_and_repeated_texts(spark):
     near = [r[0] for r in pairs.select(ws.likeness(F.col("a"), F.col("b"))).collect()]
     assert near[:3] == [1.0, 0.0, 1.0] and abs(near[3] - 0.5) < 0.2 and near[4] < 0.05 and near[5] is None
     assert signed.limit(0).select(ws.likeness(F.col("f"), F.col("f"))).collect() == []
+
+
+def test_word_codes_tell_words_apart():
+    words = "ab ba abba baab a é ê e\u0301 longer longre".split()
+    codes = ws.word_codes("\n".join(words))
+    assert len(set(codes.tolist())) == len(words)
+    assert ws.word_codes(" ".join(words[::-1])).tolist() == codes[::-1].tolist()
