@@ -7,7 +7,6 @@ beginnings and from what precedes them, so it also finds forms that no labelled
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -90,63 +89,65 @@ def _summaries(toxic: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.column_stack([np.log1p(expected), surest])
 
 
-def telling_features(documents: Iterable[set[int]], labels: np.ndarray) -> set[int]:
-    """Features that occur almost only in documents with label 1, by a likelihood-ratio test.
+def telling_features(documents: Iterable[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Which features occur almost only in documents with label 1, by a likelihood-ratio test.
 
     The more features are tested, the larger the ratio must be to rule out chance.
     """
-    counts = {0: Counter(), 1: Counter()}
+    counts = np.zeros((2, N_FEATURES))
     for own, label in zip(documents, labels, strict=True):
-        counts[label].update(own)
-    least = 2 * np.log(len(counts[0].keys() | counts[1].keys()) + 1)
-    share = max(float(labels.mean()), 1e-9)
-    return {
-        f for f, on in counts[1].items()
-        if on >= MIN_PURITY * (on + counts[0][f])
-        and 2 * (on * np.log(on / (on + counts[0][f]) / share)
-                 + counts[0][f] * np.log(max(counts[0][f], 1e-9) / (on + counts[0][f])
-                                         / max(1 - share, 1e-9))) >= least
-    }
-
-
-def first_of_copies(lines: list[list[str]]) -> list[int]:
+        counts[label, np.unique(own)] += 1
+    least = 2 * np.log(np.count_nonzero(counts.sum(0)) + 1)
+    share = min(max(float(labels.mean()), 1e-9), 1 - 1e-9)
+    off, on = counts
+    both = np.maximum(on + off, 1)
+    ratio = 2 * (on * np.log(np.maximum(on, 1e-9) / both / share)
+                 + off * np.log(np.maximum(off, 1e-9) / both / (1 - share)))
+    return (on > 0) & (on >= MIN_PURITY * (on + off)) & (ratio >= least)
+
+
+def first_of_copies(lines: list[np.ndarray], marks: np.ndarray) -> list[int]:
     """Texts that share less than two marks, their long words of lowest hash, with earlier texts.
 
-    Copies of one toxic text would make each of its words look tied to toxicity.
+    Copies of one toxic text would make each of its words look tied to toxicity. `marks` holds the
+    hash of each word, and -1 for short words.
     """
     seen, single = set(), []
     for i, words in enumerate(lines):
-        marks = sorted({zlib.crc32(w.lower().encode()) for w in words if len(w) >= 8})[:4]
-        if len(seen.intersection(marks)) < 2:
+        own = np.unique(marks[words])
+        own = own[own >= 0][:4].tolist()
+        if len(seen.intersection(own)) < 2:
             single.append(i)
-        seen.update(marks)
+        seen.update(own)
     return single
 
 
 def fit_toxicity(sample: pd.DataFrame) -> ToxicityModel:
-    """Learn from labelled texts. Without a toxic text among them every score is about 0."""
+    """Learn from labelled texts. Without a toxic text among them every score is about 0.
+
+    Texts are kept as arrays of word numbers, so that the memory needed is about that of the texts.
+    """
     labels = sample["label"].to_numpy()
-    distinct: dict[str, str] = {}
-    lines = [[distinct.setdefault(w, w) for w in WORD.findall(text)] for text in sample["text"]]
-    if not labels.any():
+    distinct: dict[str, int] = {}
+    lines = [
+        np.array([distinct.setdefault(w, len(distinct)) for w in WORD.findall(text)], np.int32)
+        for text in sample["text"]
+    ]
+    if not labels.any() or not distinct:
         return ToxicityModel(crf.Chain(np.zeros(N_FEATURES), np.zeros(2)), np.array([-9.0, 0, 0]))
-    numbers = {word: features(word) for word in distinct}
-    single = first_of_copies(lines)
-    telling = telling_features(
-        ({f for w in lines[i] for f in numbers[w]} for i in single), labels[single]
-    )
-    toxic_words = {word for word, own in numbers.items() if telling.intersection(own)}
-    fitted = [i for s in (0, 1) for i in np.flatnonzero(labels == s)[:MAX_FITTED] if lines[i]]
-    words = [word for i in fitted for word in lines[i]]
+    numbers = np.fromiter((f for word in distinct for f in features(word)), np.int32).reshape(-1, 1 + len(PREFIXES))
+    marks = np.fromiter((zlib.crc32(w.lower().encode()) if len(w) >= 8 else -1 for w in distinct), np.int64)
+    del distinct
+    single = first_of_copies(lines, marks)
+    telling = telling_features((numbers[lines[i]] for i in single), labels[single])
+    toxic_words = telling[numbers].any(1)
+    fitted = [i for s in (0, 1) for i in np.flatnonzero(labels == s)[:MAX_FITTED] if len(lines[i])]
+    words = np.concatenate([lines[i] for i in fitted])
     first = np.zeros(len(words), bool)
     first[np.cumsum([0] + [len(lines[i]) for i in fitted[:-1]])] = True
-    chain = crf.fit(
-        np.array([numbers[word] for word in words]), N_FEATURES,
-        np.array([word in toxic_words for word in words], int), first, rounds=40,
-    )
-    lengths = np.array([len(words) for words in lines])
-    known = {word: chain.weights[own].sum() for word, own in numbers.items()}
-    scores = np.array([known[word] for words in lines for word in words])
+    chain = crf.fit(numbers[words], N_FEATURES, toxic_words[words].astype(int), first, rounds=40)
+    lengths = np.array([len(own) for own in lines])
+    scores = chain.weights[numbers].sum(1)[np.concatenate(lines)]
     summaries = _summaries(_marginals(chain, scores, lengths), lengths)
     return ToxicityModel(chain, crf.fit_logistic(summaries, labels))
 
