@@ -24,11 +24,14 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.pretokens import MAX_REMEMBERED, PIECE, ChunkCache, columns_in_rows
+from quoteflow.llm.pretokens import PIECE, ChunkCache, columns_in_rows
 from quoteflow.llm.tables import read_table, text_or_empty
 
 #: Characters in a block of documents; a longer document is a block of its own.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
+#: Characters of remembered words, after which a task's memory of words starts anew. A remembered
+#: word takes about 200 bytes besides.
+MAX_WORD_CHARS = 1_000_000
 #: The fold takes a step for each byte of a word and looks at all its pieces in each. Words over
 #: this many bytes, such as encoded files, go through the rank library's own merge loop instead.
 MAX_FOLDED_BYTES = 128
@@ -53,10 +56,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def encode(
     documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
-    text_column: str = "text",
+    text_column: str = "text", decoded: bool = False,
 ) -> DataFrame:
     """One row per input row: doc_id and token_ids, unsigned 32-bit little-endian integers.
 
+    With `decoded` there is a column of that name too, made from the ids as `decode` makes it; one
+    Python worker then does both.
     A null text is an empty one and has no tokens; null and repeated ids come back as they are.
     Other input columns are ignored, whatever their names.
     """
@@ -66,7 +71,9 @@ def encode(
     folded = blocks.withColumn("words", _let(
         _merge_maps(ranks), lambda maps: F.transform("words", lambda word: _fold_merges(word, maps))
     ))
-    return folded.mapInArrow(_documents_of_blocks, "doc_id bigint, token_ids binary")
+    pieces = {rank: token for token, rank in ranks.items()} if decoded else None
+    more = ", decoded binary" if decoded else ""
+    return folded.mapInArrow(_documents_of_blocks(pieces), f"doc_id bigint, token_ids binary{more}")
 
 
 def decode(token_ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -75,13 +82,15 @@ def decode(token_ids: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.pandas_udf("binary")
     def joined(encoded: pd.Series) -> pd.Series:
-        return encoded.map(
-            lambda ids: b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-        )
+        return encoded.map(lambda ids: _joined_pieces(ids, pieces))
 
     return joined(token_ids)
 
 
+def _joined_pieces(ids: bytes, pieces: dict[int, bytes]) -> bytes:
+    return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def _word_blocks(ranks: dict[bytes, int]):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = _Blocks(ranks)
@@ -112,7 +121,7 @@ class _Blocks:
         self._start_anew()
 
     def _start_anew(self) -> None:
-        self.starts_anew, self.numbers, self.n_unfolded = True, {}, 0
+        self.starts_anew, self.numbers, self.n_unfolded, self.word_chars = True, {}, 0, 0
         self.chunks.clear()
         self._next_block()
 
@@ -121,6 +130,7 @@ class _Blocks:
         self.words, self.unfolded = [], []
 
     def _number_words(self, chunk: str) -> bytes:
+        self.word_chars += len(chunk)
         numbers = list(map(self._number, PIECE.findall(chunk)))
         return struct.pack(f"<{len(numbers)}i", *numbers)
 
@@ -156,39 +166,43 @@ class _Blocks:
             ["starts_anew", "doc_ids", "word_counts", "word_numbers", "words", "unfolded"],
         )
         self.starts_anew = False
-        if len(self.chunks) > MAX_REMEMBERED:
+        if self.word_chars > MAX_WORD_CHARS:
             self._start_anew()
         else:
             self._next_block()
         return block
 
 
-def _documents_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-    for batch in batches:
-        for row in range(batch.num_rows):
-            column = {name: batch.column(name)[row] for name in batch.schema.names}
-            if column["starts_anew"].as_py():
-                known = {}
-            for name in ("words", "unfolded"):
-                words = column[name].values.to_pylist()
-                codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-                new = codes - np.uint32(_FIRST_TOKEN), np.array(list(map(len, words)), np.int64)
-                known[name] = tuple(map(np.concatenate, zip(known[name], new))) if name in known else new
-            short = len(known["words"][1])
-            ids, lengths = map(np.concatenate, zip(known["words"], known["unfolded"]))
-            starts = np.cumsum(lengths) - lengths
-            numbers = np.frombuffer(column["word_numbers"].as_py(), "<i4")
-            numbers = np.where(numbers < 0, short - 1 - numbers, numbers)
-            taken = lengths[numbers]
-            ends = np.concatenate([[0], np.cumsum(taken)])
-            tokens = ids[np.repeat(starts[numbers] - ends[:-1], taken) + np.arange(ends[-1])]
-            counts = column["word_counts"].values.to_numpy(zero_copy_only=False)
-            bounds = ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
-            encoded = [tokens[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [column["doc_ids"].values, pa.array(encoded, pa.binary())], ["doc_id", "token_ids"]
-            )
+def _documents_of_blocks(pieces: dict[int, bytes] | None):
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for row in range(batch.num_rows):
+                column = {name: batch.column(name)[row] for name in batch.schema.names}
+                if column["starts_anew"].as_py():
+                    known = {}
+                for name in ("words", "unfolded"):
+                    words = column[name].values.to_pylist()
+                    codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+                    new = codes - np.uint32(_FIRST_TOKEN), np.array(list(map(len, words)), np.int64)
+                    known[name] = tuple(map(np.concatenate, zip(known[name], new))) if name in known else new
+                short = len(known["words"][1])
+                ids, lengths = map(np.concatenate, zip(known["words"], known["unfolded"]))
+                starts = np.cumsum(lengths) - lengths
+                numbers = np.frombuffer(column["word_numbers"].as_py(), "<i4")
+                numbers = np.where(numbers < 0, short - 1 - numbers, numbers)
+                taken = lengths[numbers]
+                ends = np.concatenate([[0], np.cumsum(taken)])
+                tokens = ids[np.repeat(starts[numbers] - ends[:-1], taken) + np.arange(ends[-1])]
+                counts = column["word_counts"].values.to_numpy(zero_copy_only=False)
+                bounds = ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
+                encoded = [tokens[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                made = {"doc_id": column["doc_ids"].values, "token_ids": pa.array(encoded, pa.binary())}
+                if pieces:
+                    made["decoded"] = pa.array([_joined_pieces(own, pieces) for own in encoded], pa.binary())
+                yield pa.RecordBatch.from_pydict(made)
+
+    return documents
 
 
 def _merge_maps(ranks: dict[bytes, int]) -> Column:
@@ -251,9 +265,9 @@ def token_digests_job(
 ) -> DataFrame:
     """Token counts and digests of every document, with the digest of the text decoded again."""
     ranks = read_ranks(ranks_path or default_ranks_path())
-    return encode(read_table(spark, tables_dir, "documents"), ranks).select(
+    return encode(read_table(spark, tables_dir, "documents"), ranks, decoded=True).select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
