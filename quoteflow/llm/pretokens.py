@@ -35,13 +35,15 @@ class ChunkCache(dict):
 
     def encode_text(self, text: str) -> bytes:
         """What `encode` gives for the text's chunks, concatenated."""
-        if _SPACE_AMID_SPACES.search(text):
-            first, *chunks = _SPACE_BEFORE_WORD.split(text)
-        else:
-            first, *chunks = text.split(" ")
+        first, *chunks = split_chunks(text)
         return self.encode(first) + b"".join(map(self.__getitem__, chunks))
 
 
+def split_chunks(text: str) -> list[str]:
+    """A text's chunks, all but the first without their leading space."""
+    return _SPACE_BEFORE_WORD.split(text) if _SPACE_AMID_SPACES.search(text) else text.split(" ")
+
+
 def columns_in_rows(batches: Iterator, *names: str) -> Iterator[tuple]:
     """Rows of Arrow batches as tuples of Python values."""
     for batch in batches:

@@ -6,6 +6,7 @@ the documents' end positions and one of their ids. Spark's writer commits the fi
 executor leaves no half-written block.
 """
 
+import functools
 import os
 import struct
 from collections.abc import Iterator
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quoteflow.llm.elias_fano import EliasFano
-from quoteflow.llm.pretokens import MAX_REMEMBERED, ChunkCache, columns_in_rows
+from quoteflow.llm.pretokens import MAX_REMEMBERED, columns_in_rows, split_chunks
 from quoteflow.llm.tables import read_table, text_or_empty
 from quoteflow.plans.workspace import fresh_root
 
 #: Ids in a block; a document is never split, so a longer one is a block of its own.
 BLOCK_TOKENS = 2_000_000
+#: Characters of documents that are encoded together.
+_CHARS_AT_ONCE = 1_000_000
 
 _LIST = "struct<count:bigint,low_width:int,low:binary,high:binary,samples:binary>"
 _BLOCK = (
@@ -76,32 +79,73 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _blocks_of(tokenizer_path: str, end_id: int):
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.encode_special_tokens = True
-        narrow = max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
-        kind = "H" if narrow else "I"
-        end = struct.pack(f"<{kind}", end_id)
+class _Encoder:
+    """Encodes texts chunk by chunk. Chunks not met before are encoded together, which is faster."""
+
+    def __init__(self, tokenizer_path: str, end_id: int):
+        # Tasks run side by side already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.tokenizer.encode_special_tokens = True
+        self.kind = "H" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
+        self.end = struct.pack(f"<{self.kind}", end_id)
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, chunks: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}{self.kind}", *ids) for ids in (one.ids for one in found)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text and the end id."""
+        if len(self.known) > MAX_REMEMBERED:
+            self.known.clear()
+        firsts, rests = [], []
+        for text in texts:
+            first, *rest = split_chunks(text)
+            firsts.append(first)
+            rests.append(rest)
+        new = list(set().union(*rests).difference(self.known))
+        self.known.update(zip(new, self._encode([f" {chunk}" for chunk in new]), strict=True))
+        return [
+            first + b"".join(map(self.known.__getitem__, rest)) + self.end
+            for first, rest in zip(self._encode(firsts), rests, strict=True)
+        ]
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_path: str, end_id: int) -> _Encoder:
+    """A Python worker keeps its encoder, with the chunks it knows, from task to task."""
+    return _Encoder(tokenizer_path, end_id)
+
+
+def _grouped(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Rows that end with a text, in groups of about a million characters."""
+    group, size = [], 0
+    for row in rows:
+        group.append(row)
+        size += len(row[-1])
+        if size >= _CHARS_AT_ONCE:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
-        def encode(chunk: str) -> bytes:
-            ids = tokenizer.encode(chunk, add_special_tokens=False).ids
-            return struct.pack(f"<{len(ids)}{kind}", *ids)
 
-        chunks = ChunkCache(encode)
+def _blocks_of(tokenizer_path: str, end_id: int):
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer_path, end_id)
+        id_bytes = len(encoder.end)
         doc_ids, encoded, size, number, shard = [], [], 0, 0, 0
-        for shard, doc_id, text in columns_in_rows(batches, "shard", "doc_id", "text"):
-            if len(chunks) > MAX_REMEMBERED:
-                chunks.clear()
-            ids = chunks.encode_text(text) + end
-            doc_ids.append(doc_id)
-            encoded.append(ids)
-            size += len(ids)
-            if size >= BLOCK_TOKENS * len(end):
-                yield _block(shard, number, doc_ids, encoded, len(end))
-                doc_ids, encoded, size, number = [], [], 0, number + 1
+        for group in _grouped(columns_in_rows(batches, "shard", "doc_id", "text")):
+            for (shard, doc_id, _), ids in zip(group, encoder.encode([row[-1] for row in group]), strict=True):
+                doc_ids.append(doc_id)
+                encoded.append(ids)
+                size += len(ids)
+                if size >= BLOCK_TOKENS * id_bytes:
+                    yield _block(shard, number, doc_ids, encoded, id_bytes)
+                    doc_ids, encoded, size, number = [], [], 0, number + 1
         if doc_ids:
-            yield _block(shard, number, doc_ids, encoded, len(end))
+            yield _block(shard, number, doc_ids, encoded, id_bytes)
 
     return blocks
 
