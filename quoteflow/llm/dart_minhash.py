@@ -32,6 +32,8 @@ UNSURE_AGREEMENT, SURE_AGREEMENT = 0.72, 0.87
 BANDS, BAND_WIDTH = 24, 5
 #: Texts of a piece of a band's bucket. In a larger bucket every two pieces are compared.
 BUCKET_PIECE = 2_000
+#: Bits of the filter that tells which texts need an exact comparison.
+_MAX_CELLS = 1 << 25
 #: Shingles whose darts are thrown side by side.
 _SHINGLES_AT_ONCE = 50_000
 
@@ -210,10 +212,25 @@ def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(out, pa.schema([(x, pa.int64()) for x in out]))
 
 
+def _likely(source: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of `source` whose doc_id may be among those of `wanted`, by a Bloom filter.
+
+    All that are wanted pass, and one in 16 of the others while `wanted` has under two million ids,
+    so that the texts of the others are not shuffled. The filter has half a million rows at most.
+    """
+    cells = min(_MAX_CELLS, 1 << max(10, (wanted.count() * 16).bit_length()))
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(cells))
+    bits = wanted.select(cell.alias("cell")).groupBy(F.shiftright("cell", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(cell % 64 AS int))")).alias("bits"))
+    return source.withColumn("word", F.shiftright(cell, 6)).join(F.broadcast(bits), "word").filter(
+        F.getbit("bits", (cell % 64).cast("int")) == 1).drop("word", "bits")
+
+
 def _decide(unsure: DataFrame, source: DataFrame) -> DataFrame:
     """Links (a, b) between texts (group, doc_id) of a group, by an exact comparison."""
+    wanted = keep(unsure.select("doc_id").distinct(), "unsure-texts")
     listed = keep(
-        source.join(unsure.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+        _likely(source, wanted).join(wanted, "doc_id", "left_semi").select("doc_id", "text")
         .mapInArrow(_list_shingles, "doc_id bigint, shingles binary"),
         "shingles",
     )
