@@ -83,13 +83,13 @@ def mixture(
     documents: doc_id, n_tokens and the tree's columns; others are ignored. The budget is
     `budget_share` times all tokens. A null in the tree is a branch named ''. Documents without
     tokens are not taken. A source ends with the document that reaches its target, taken whole.
-    Rows that repeat an id are drawn like different documents.
+    Rows that repeat an id are drawn like different documents. The draw depends on the seed and the
+    rows alone, not on how they are partitioned.
     """
     rows = keep(
         documents.select(
             "doc_id", F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"),
             *(F.coalesce(F.col(level).cast("string"), F.lit("")).alias(level) for level in tree),
-            F.monotonically_increasing_id().alias("row"),
         ).filter("n_tokens > 0"),
         "mixture-rows",
     )
@@ -103,7 +103,7 @@ def mixture(
         ),
         "mixture-targets",
     )
-    order = F.xxhash64(F.lit(seed), "epochs", "doc_id", "row")
+    order = F.xxhash64(F.lit(seed), "epochs", "doc_id", "n_tokens")
     place = F.shiftrightunsigned(order, 11) / F.lit(float(1 << 53))
     placed = _with_leaf(rows, leaves, tree).withColumn("order", order).withColumn(
         "bucket", F.floor(place * F.ceil(F.col("n_rows") / _BUCKET_ROWS))
@@ -114,7 +114,7 @@ def mixture(
         F.coalesce(F.sum("size").over(before.partitionBy(*tree).orderBy("bucket")), F.lit(0)),
     ).drop("size")
     start = F.col("bucket_start") + F.coalesce(
-        F.sum("n_tokens").over(before.partitionBy(*tree, "bucket").orderBy("order", "row")), F.lit(0)
+        F.sum("n_tokens").over(before.partitionBy(*tree, "bucket").orderBy("order", "doc_id", "n_tokens")), F.lit(0)
     )
     return (
         placed.join(buckets, [*tree, "bucket"])
