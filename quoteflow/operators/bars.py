@@ -76,6 +76,24 @@ def conflicting_bars(counted: DataFrame) -> DataFrame:
     )
 
 
+def bar_faults(counted: DataFrame) -> DataFrame:
+    """Counted bars whose values cannot be right, with the first ``fault`` that applies.
+
+    ``missing_value``: a price or the volume is null. ``impossible_value``: a price is not a positive
+    finite number, or the volume is negative. ``impossible_range``: the low is above the high, or the
+    open or close lies outside them.
+    """
+    prices = [F.col(c) for c in BAR_VALUES if c != "volume"]
+    missing = F.greatest(*[F.col(c).isNull() for c in BAR_VALUES])
+    impossible = F.greatest(F.col("volume") < 0, *[(p <= 0) | (p >= float("inf")) for p in prices])
+    outside = (F.least("open", "close") < F.col("low")) | (F.greatest("open", "close") > F.col("high"))
+    fault = (
+        F.when(missing, "missing_value").when(impossible, "impossible_value")
+        .when((F.col("low") > F.col("high")) | outside, "impossible_range")
+    )
+    return counted.select(*BAR_COLUMNS, fault.alias("fault")).where(F.col("fault").isNotNull())
+
+
 def late_bars(bars: DataFrame, lag_days: int = 2) -> DataFrame:
     """Ticker-days that received rows fetched ``lag_days`` or more after the day's midnight.
 

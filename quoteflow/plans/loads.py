@@ -6,6 +6,8 @@
   or ``since`` .. yesterday for a backfill) and upsert or append them into core, then publish.
 * ``payload_full_load``, ``payload_load``: the same from raw quote-service responses, with
   strict or quarantining validation.
+* ``archive_load``: add the bars of responses to raw instead of replacing it, and refresh the days
+  they belong to.
 
 Every summary is computed from the raw layer as stored, so lineage is cut at each layer and
 a retried stage re-reads committed files rather than recomputing the upstream plan.
@@ -24,7 +26,7 @@ from quoteflow.operators.payloads import (
 from quoteflow.plans.load_history import LoadRecord
 from quoteflow.plans.warehouse import Warehouse
 from quoteflow.plans.workspace import fresh_root, stored_once
-from quoteflow.schemas import BARS, PAYLOAD_BARS, QUARANTINE
+from quoteflow.schemas import BARS, CORE, PAYLOAD_BARS, QUARANTINE
 
 
 class CoreExistsError(RuntimeError):
@@ -164,6 +166,39 @@ def payload_full_load(payloads: DataFrame, names: DataFrame, warehouse: Warehous
     return labelled_core(warehouse)
 
 
+def refresh_days(bars: DataFrame, warehouse: Warehouse) -> None:
+    """Summarise anew the ticker-days that ``bars``, now in raw, belong to; update core and mart.
+
+    Reads and rewrites only the partitions that hold these days.
+    """
+    touched = bars.select("ticker", F.to_date("ts").alias("day")).distinct()
+    day_bars = warehouse.raw.read_around(bars).join(touched, ["ticker", "day"], "left_semi")
+    fresh = daily_summary(counted_bars(day_bars.select(*BARS.fieldNames())))
+    changed = stored_once(with_company(fresh, warehouse.names.read()), "changed-days")
+    stored = warehouse.core.read_around(changed).select(*CORE.fieldNames())
+    warehouse.core.replace_partitions(upsert_history(stored, changed))
+    refresh_mart(warehouse, changed)
+
+
+def archive_load(payloads: DataFrame, names: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the bars of landed responses to the raw layer, which keeps all it has; returns labelled core.
+
+    Of the bars that ``payloads`` hold for a minute only the newest is added, and none that an earlier
+    load added, so a second load of the same responses changes nothing. Rejected fetches are set
+    aside once. Minutes that the service no longer delivers stay in raw.
+    """
+    judged = stored_once(judge_payloads(payloads), "judged-payloads")
+    quarantine(rejected_fetches(judged), warehouse)
+    warehouse.names.replace(names)
+    landed = stored_once(latest_payload_bars(accepted_bars(judged)), "landed-bars")
+    if not landed.isEmpty():
+        delivery = ["fetch_id", "ticker", "ts"]
+        known = warehouse.raw.read_around(landed).select(*delivery)
+        warehouse.raw.append(stored_once(landed.join(known, delivery, "left_anti"), "new-bars"))
+        refresh_days(landed, warehouse)
+    return labelled_core(warehouse)
+
+
 def replay_nightly_loads(payloads: DataFrame, names: DataFrame, warehouse: Warehouse,
                          run_hour: int = 1) -> DataFrame:
     """Core as nightly loads leave it that each add only the day before; returns it as stored.

@@ -23,6 +23,11 @@ def conflicting_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.conflicting_bars(ops.counted_bars(read_bars(spark, tables_dir)))
 
 
+def bar_faults_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted bars with missing or impossible values, before they distort a day's summary."""
+    return ops.bar_faults(ops.counted_bars(read_bars(spark, tables_dir)))
+
+
 def late_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticker-days that received rows two or more days after their midnight."""
     return ops.late_bars(read_bars(spark, tables_dir))
@@ -54,6 +59,18 @@ SELECT ticker, ts, count(*) AS versions, CAST(sum(volume) AS BIGINT) AS total_vo
        min(close) AS min_close, max(close) AS max_close
 FROM counted GROUP BY ticker, ts HAVING count(*) > 1""")
 
+BAR_FAULTS_SQL = with_counted("""
+judged AS (
+  SELECT *, CASE
+    WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL THEN 'missing_value'
+    WHEN NOT (isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close)) THEN 'impossible_value'
+    WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 OR volume < 0 THEN 'impossible_value'
+    WHEN low > high OR open NOT BETWEEN low AND high OR close NOT BETWEEN low AND high
+      THEN 'impossible_range' END AS fault
+  FROM counted
+)
+SELECT * FROM judged WHERE fault IS NOT NULL""")
+
 LATE_BARS_SQL = """
 SELECT ticker, CAST(CAST(ts AS DATE) AS TIMESTAMP) AS date, count(*) AS late_rows,
        max(fetched_at) AS last_fetched_at

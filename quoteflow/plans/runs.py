@@ -100,6 +100,14 @@ def payload_full_load_job(spark: SparkSession, tables_dir: str, root: str = None
                                    wh, overwrite=True)
 
 
+def archive_load_job(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
+    """Landed responses merged into the stored minute bars; returns core with their days renewed."""
+    wh = _warehouse(spark, root, "archive-load")
+    wh.raw.replace(read_bars(spark, tables_dir))
+    wh.core.replace(read_day_summaries(spark, tables_dir))
+    return loads.archive_load(read_payloads(spark, tables_dir), read_tickers(spark, tables_dir), wh)
+
+
 def nightly_load_replay_job(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
     """Core history as the scheduled nightly loads would have built it from what had landed."""
     wh = _warehouse(spark, root, "nightly-replay")
@@ -205,6 +213,28 @@ counted AS (SELECT ticker, ts, open, high, low, close, volume FROM latest)""",
     _LABELLED,
 )
 
+ARCHIVE_LOAD_SQL = with_summary_of(
+    f"""{_ENTRIES_SQL},{_GOOD_SQL},
+landed AS ({_LATEST_BODY_SQL}),
+archive AS (
+  SELECT ticker, ts, open, high, low, close, volume, fetched_at FROM bars
+  UNION ALL SELECT ticker, ts, open, high, low, close, volume, fetched_at FROM landed
+),
+counted AS (
+  SELECT DISTINCT ticker, ts, open, high, low, close, volume
+  FROM (SELECT *, rank() OVER (PARTITION BY ticker, ts ORDER BY fetched_at DESC NULLS LAST) AS age FROM archive)
+  WHERE age = 1
+)""",
+    """,
+touched AS (SELECT DISTINCT ticker, date_trunc('day', ts) AS date FROM landed),
+core AS (
+  SELECT * FROM summary WHERE (ticker, date) IN (SELECT (ticker, date) FROM touched)
+  UNION ALL
+  SELECT * EXCLUDE (company) FROM day_summaries WHERE (ticker, date) NOT IN (SELECT (ticker, date) FROM touched)
+)
+SELECT c.*, t.company FROM core c LEFT JOIN tickers t ON t.ticker = c.ticker""",
+)
+
 NIGHTLY_LOAD_REPLAY_SQL = with_summary_of(
     f"""{_ENTRIES_SQL},{_GOOD_SQL},
 landings AS (SELECT fetch_id, min(landed_at) AS landed_at FROM payloads GROUP BY fetch_id),

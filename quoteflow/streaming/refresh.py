@@ -24,16 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteflow.operators.bars import counted_bars
-from quoteflow.operators.daily import daily_summary
-from quoteflow.operators.history import upsert_history
-from quoteflow.operators.mart import with_company
 from quoteflow.operators.payloads import (
     accepted_bars, judge_payloads, latest_payload_bars, rejected_fetches,
 )
-from quoteflow.plans.loads import labelled_core, quarantine, refresh_mart
+from quoteflow.plans.loads import labelled_core, quarantine, refresh_days
 from quoteflow.plans.warehouse import Layer, Warehouse, by_day
-from quoteflow.plans.workspace import stored_once
 from quoteflow.schemas import CORE, PAYLOAD_BARS, PAYLOADS
 
 # Tickers are spread over this many buckets inside each day of bars and core, so a batch rewrites
@@ -61,14 +56,7 @@ def refresh_batch(batch: DataFrame, warehouse: StreamWarehouse) -> None:
             return
         stored = warehouse.raw.read_around(bars).select(*PAYLOAD_BARS.fieldNames())
         warehouse.raw.replace_partitions(latest_payload_bars(stored.unionByName(bars)))
-
-        touched = bars.select("ticker", F.to_date("ts").alias("day")).distinct()
-        day_bars = warehouse.raw.read_around(bars).join(touched, ["ticker", "day"], "left_semi")
-        fresh = daily_summary(counted_bars(day_bars.drop("day", "bucket")))
-        changed = stored_once(with_company(fresh, warehouse.names.read()), "changed-days")
-        stored_core = warehouse.core.read_around(changed).select(*CORE.fieldNames())
-        warehouse.core.replace_partitions(upsert_history(stored_core, changed))
-        refresh_mart(warehouse, changed)
+        refresh_days(bars, warehouse)
     finally:
         judged.unpersist()
 

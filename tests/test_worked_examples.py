@@ -11,6 +11,9 @@ from quoteflow.operators.history import price_changes
 from quoteflow.operators.mart import refreshed_mart
 from quoteflow.operators.payloads import feed_health, parse_payloads
 from quoteflow.operators.resample import gapless_minutes
+from quoteflow.operators.trends import extreme_hours, market_beta, relative_volume, worst_falls
+from quoteflow.plans.loads import archive_load
+from quoteflow.plans.warehouse import Warehouse
 
 
 def at(day, hour=0, minute=0):
@@ -113,3 +116,72 @@ def test_a_very_long_string_under_another_key_rejects_nothing(spark):
     landed = spark.createDataFrame([(1, "A", at(2), at(2), body)], schemas.PAYLOADS)
     bars, rejects = parse_payloads(landed)
     assert bars.count() == 1 and rejects.isEmpty()
+
+
+def closes(spark, *days):
+    return spark.createDataFrame(list(days), "ticker string, date timestamp_ntz, day_close double")
+
+
+def test_the_worst_fall_may_span_days_and_ties_go_to_the_earliest(spark):
+    history = closes(
+        spark, ("A", at(1), 10.0), ("A", at(2), 8.0), ("A", at(3), 9.0), ("A", at(4), 5.0), ("A", at(5), 10.0),
+        ("B", at(1), 4.0), ("B", at(2), 4.0), ("B", at(3), 2.0), ("B", at(4), 2.0), ("B", at(5), 0.0),
+        ("B", at(6), float("nan")), ("C", at(1), 1.0), ("C", at(2), 1.0), ("D", at(1), None))
+    assert rows(worst_falls(history), "ticker") == [
+        ("A", at(1), 10.0, at(4), 5.0, 50.0, at(5)), ("B", at(1), 4.0, at(3), 2.0, 50.0, None)]
+
+
+def test_usual_volume_looks_back_over_trading_days_only(spark):
+    history = spark.createDataFrame(
+        [("A", at(1), 10), ("A", at(2), None), ("A", at(9), 30), ("A", at(10), 6), ("B", at(1), 0), ("B", at(2), 5)],
+        "ticker string, date timestamp_ntz, day_volume bigint")
+    assert [r[3:] for r in rows(relative_volume(history, days=2), "ticker", "date")] == [
+        (None, None), (10.0, None), (10.0, 3.0), (30.0, 0.2), (None, None), (0.0, None)]
+
+
+def test_hours_count_each_extreme_and_all_days(spark):
+    history = spark.createDataFrame(
+        [("A", at(1, 9), at(1, 9), at(1, 15)), ("A", at(2, 9), None, None), ("B", None, None, None)],
+        "ticker string, max_volume_interval timestamp_ntz, high_interval timestamp_ntz, low_interval timestamp_ntz")
+    assert rows(extreme_hours(history), "hour") == [("A", 9, 2, 1, 0, 2), ("A", 15, 0, 0, 1, 2)]
+
+
+def test_beta_is_the_slope_against_the_mean_move(spark):
+    changes = spark.createDataFrame(
+        [("A", at(1), 3.0), ("B", at(1), 1.0), ("A", at(2), -3.0), ("B", at(2), -1.0), ("C", at(3), 2.0),
+         ("C", at(4), None)], "ticker string, date timestamp_ntz, close_diff double")
+    got = rows(market_beta(changes, spark.createDataFrame([("A", "Alpha")], schemas.TICKERS)), "ticker")
+    assert [(t, c, n, b and round(b, 9), r and round(r, 9)) for t, c, n, b, r in got] == [
+        ("A", "Alpha", 2, 1.5, 1.0), ("B", None, 2, 0.5, 1.0), ("C", None, 1, None, None)]
+
+
+def test_faults_name_the_first_reason(spark):
+    bars = spark.createDataFrame([
+        ("A", at(1, 1), 1.0, None, 1.0, 1.0, -1, None), ("A", at(1, 2), 1.0, float("nan"), 1.0, 1.0, 1, None),
+        ("A", at(1, 3), 3.0, 2.0, 1.0, 1.0, 1, None), ("A", at(1, 4), 1.0, 2.0, 1.0, 2.0, 0, None),
+        ("A", at(1, 5), 1.0, 1.0, 1.0, 1.0, -1, None), ("A", at(1, 6), 0.0, 1.0, 0.0, 1.0, 1, None),
+    ], schemas.BARS)
+    assert [(r.ts.minute + r.ts.hour, r.fault) for r in ops.bar_faults(counted_bars(bars)).orderBy("ts").collect()] == [
+        (1, "missing_value"), (2, "impossible_value"), (3, "impossible_range"), (5, "impossible_value"),
+        (6, "impossible_value")]
+
+
+def test_the_archive_keeps_old_minutes_and_takes_each_delivery_once(spark, tmp_path):
+    def payload(number, fetched, **closes_by_minute):
+        series = {f"2024-01-02 09:{m[1:]}:00": {
+            "1. open": c, "2. high": c, "3. low": c, "4. close": c, "5. volume": 1} for m, c in closes_by_minute.items()}
+        return (number, "A", fetched, fetched, json.dumps({"Time Series (1min)": series}))
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    wh.raw.replace(spark.createDataFrame(
+        [bar("A", at(2, 9, 30), 5.0, 1, at(2, 10)), bar("A", at(2, 9, 31), 6.0, 1, at(2, 12))], schemas.BARS))
+    landed = spark.createDataFrame([
+        payload(1, at(2, 11), m31=9, m32=7), payload(2, at(2, 10), m32=99), (3, "A", at(2, 11), at(2, 11), "oops"),
+    ], schemas.PAYLOADS)
+    names = spark.createDataFrame([("A", "Alpha")], schemas.TICKERS)
+    layers = [wh.raw, wh.core, wh.mart, wh.quarantine]
+    got = archive_load(landed, names, wh).select("day_volume", "day_open", "day_close", "high", "company").collect()
+    assert [tuple(r) for r in got] == [(3, 5.0, 7.0, 7.0, "Alpha")]
+    before = [sorted(map(repr, layer.read().collect())) for layer in layers]
+    archive_load(landed, names, wh)
+    assert [sorted(map(repr, layer.read().collect())) for layer in layers] == before
+    assert [len(x) for x in before] == [4, 1, 1, 1]
