@@ -1,9 +1,11 @@
-"""Licence notices in documents, found by name and wording, and measured by conditional compression.
-
-A notice is either a licence's name with its version, in a sentence that grants it, or a run of the
-words of a licence text or standard file header. Line breaks and comment signs count as spaces.
-What was found is compressed alone and with each of the licence's wordings as the compressor's
-dictionary; the wording that saves most is compared word by word and tells what differs.
+"""Licence notices in documents, told apart by conditional compression.
+
+A candidate block is either a sentence that grants a licence it names, or a run of the words of a
+licence text or standard file header. Line breaks and comment signs count as spaces. A block is
+compressed alone and with the wordings of each known licence as the compressor's dictionary. The
+licences are ranked by what they save, and the first one whose name and version are the words of the
+block is reported. Where none is, as with a version that is not listed, the notice is reported as it
+states itself. The closest wording is then compared word by word and tells what differs.
 """
 
 import re
@@ -32,7 +34,10 @@ _VERSION_BEFORE = r"(?:version (?P<before>\d{1,2}(?:\.\d+)*) of the )?"
 
 @dataclass(frozen=True)
 class Licence:
-    """Spellings of a licence's name, the wordings of its notices, and its ids by version."""
+    """Spellings of a licence's name, the wordings of its notices, and its ids by version.
+
+    Brackets in the title hold what a notice without a version leaves out.
+    """
 
     spellings: str
     title: str
@@ -43,6 +48,22 @@ class Licence:
         plain = len(self.ids) == 1 or "(?P<version>" in self.spellings
         return self.spellings if plain else _VERSION_BEFORE + self.spellings + _VERSION
 
+    def wordings_of(self, version: str) -> tuple[list[str], list[str]]:
+        """Titles of the licence in one version, and the notices that use them."""
+        own = self.ids[version]
+        number = own.rsplit("-", 1)[-1] if version and "Clause" not in own else version
+        title = re.sub(r"\[(.*?)\]", r"\1" if version else "", self.title).format(
+            version=number, short=number.removesuffix(".0"))
+        return [title, own], [*self.wordings, *(x.format(title) for x in _PHRASES), f"SPDX-License-Identifier: {own}"]
+
+    def stated(self, name: str, version: str) -> str:
+        """The id of a version, written like those of listed versions if it is not among them."""
+        if version in self.ids or not version:
+            return self.ids.get(version, name)
+        if any("Clause" in x for x in self.ids.values()):
+            return f"{name}-{version}-Clause"
+        return f"{name}-{version}" if "." in version else f"{name}-{version}.0"
+
 
 def _versions(name: str, *versions: str) -> dict[str, str]:
     """Ids by version, the newest last; a notice that states no version gets the bare name."""
@@ -52,32 +73,32 @@ def _versions(name: str, *versions: str) -> dict[str, str]:
 def _creative_commons(name: str, short: str, long: str) -> Licence:
     return Licence(
         rf"(?:cc {short}|creative commons {long})(?! (?:nc|nd|sa|non ?commercial|no ?deriv\w*|share ?alike)\b)",
-        name.replace("CC-BY", "CC BY") + " {version}", _versions(name, "1.0", "2.0", "2.5", "3.0", "4.0"))
+        name.replace("CC-BY", "CC BY") + "[ {version}]", _versions(name, "1.0", "2.0", "2.5", "3.0", "4.0"))
 
 
 _BY, _NC, _ND, _SA = "attribution", "non ?commercial", "no ?deriv(?:ative)?s?(?: works)?", "share ?alike"
 #: Licences whose names are looked for.
 NOTICES = {
-    "Apache": Licence(r"apache(?: software| public)?(?: licen[cs]e)?", "Apache License, Version {version}",
+    "Apache": Licence(r"apache(?: software| public)?(?: licen[cs]e)?", "Apache License[, Version {version}]",
                       _versions("Apache", "2.0")),
     "MIT": Licence(r"(?:mit|expat)(?: x11| expat)?(?: licen[cs]e)?", "MIT License", {"": "MIT"}),
     "BSD": Licence(
-        r"(?:(?P<before>two|three|2|3|simplified|new|revised|modified)(?: clause)? )?bsd"
-        r"(?: (?P<version>2|3) clause)?(?: style| type)?(?: licen[cs]e)?", "BSD {version}-Clause License",
-        {"2": "BSD-2-Clause", "3": "BSD-3-Clause"},
+        r"(?:(?P<before>two|three|four|\d|simplified|new|revised|modified|original)(?: clause)? )?bsd"
+        r"(?: (?P<version>\d) clause)?(?: style| type)?(?: licen[cs]e)?", "BSD[ {version}-Clause] License",
+        {"": "BSD", "2": "BSD-2-Clause", "3": "BSD-3-Clause"},
         ("Use of this source code is governed by a BSD-style license.",)),
     "ISC": Licence(r"isc(?: licen[cs]e)?", "ISC License", {"": "ISC"}),
     "AGPL": Licence(r"(?:gnu )?(?:affero general public licen[cs]e|agpl)",
-                    "GNU Affero General Public License, version {short}", _versions("AGPL", "3.0")),
+                    "GNU Affero General Public License[, version {short}]", _versions("AGPL", "3.0")),
     "LGPL": Licence(r"(?:gnu )?(?:(?:lesser|library) general public licen[cs]e|lgpl)",
-                    "GNU Lesser General Public License, version {short}",
+                    "GNU Lesser General Public License[, version {short}]",
                     _versions("LGPL", "2.0", "2.1", "3.0")),
     "GPL": Licence(r"(?:gnu )?(?:general public licen[cs]e|gpl)",
-                   "GNU General Public License, version {short}", _versions("GPL", "1.0", "2.0", "3.0")),
-    "MPL": Licence(r"(?:mozilla public licen[cs]e|mpl)", "Mozilla Public License, version {version}",
+                   "GNU General Public License[, version {short}]", _versions("GPL", "1.0", "2.0", "3.0")),
+    "MPL": Licence(r"(?:mozilla public licen[cs]e|mpl)", "Mozilla Public License[, version {version}]",
                    _versions("MPL", "1.1", "2.0"),
                    ("This file is subject to the terms of the Mozilla Public License, version 2.0.",)),
-    "EPL": Licence(r"(?:eclipse public licen[cs]e|epl)", "Eclipse Public License, version {version}",
+    "EPL": Licence(r"(?:eclipse public licen[cs]e|epl)", "Eclipse Public License[, version {version}]",
                    _versions("EPL", "1.0", "2.0")),
     "CC-BY-NC-SA": _creative_commons("CC-BY-NC-SA", "by nc sa", f"{_BY} {_NC} {_SA}"),
     "CC-BY-NC-ND": _creative_commons("CC-BY-NC-ND", "by nc nd", f"{_BY} {_NC} {_ND}"),
@@ -116,7 +137,10 @@ _GRANT = re.compile(
     r"(?: (?:identifier|is|are|under|by|the|a|an|terms|of|either|both|dual|and|or))* $"
 )
 _LISTED = re.compile(r"(?: (?:and|or|the|a|an|later|only|with|licen[cs]e|under|either|at|your|option))* ")
-_NUMBERS = {"two": "2", "simplified": "2", "three": "3", "new": "3", "revised": "3", "modified": "3"}
+_NUMBERS = {"two": "2", "simplified": "2", "three": "3", "new": "3", "revised": "3", "modified": "3",
+            "four": "4", "original": "4"}
+#: Words of a name that do not tell licences apart.
+_PLAIN = frozenset("gnu the version ver v license licence".split())
 
 
 def licence_texts() -> dict[str, str]:
@@ -133,6 +157,18 @@ def _compressor(wording: str) -> zstandard.ZstdCompressor:
         wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
+def _closeness(wording: list[str], block: list[str]) -> int:
+    """Words of a wording that the block has in the same order, less those that it lacks."""
+    steps = SequenceMatcher(None, wording, block, autojunk=False).get_matching_blocks()
+    return 2 * sum(x.size for x in steps) - len(wording)
+
+
+def _telling(words: list[str]) -> list[str]:
+    """The words that tell a licence and its version: v2, 2 and 2.0 are the same."""
+    numbers = (re.sub(r"^v(?=\d)|(?<=\d)\.0$", "", x) for x in words)
+    return [x for x in numbers if x not in _PLAIN and x != "."]
+
+
 class Scanner:
     """Finds the notices of texts and remembers the sentences it has judged."""
 
@@ -141,7 +177,14 @@ class Scanner:
         self.marker = re.compile(MARKERS)
         self.names = [(name, re.compile(rf"\b{x.pattern()}(?= |$)")) for name, x in notices.items()]
         self.alone = zstandard.ZstdCompressor(level=19)
-        self.wordings: dict[str, list[tuple[list[str], zstandard.ZstdCompressor]]] = {}
+        #: By licence id: its name, the words of its titles, its wordings, and a compressor that knows them.
+        self.templates: dict[str, tuple[str, list[list[str]], list[list[str]], zstandard.ZstdCompressor]] = {}
+        for name, notice in notices.items():
+            for version, own in notice.ids.items():
+                titles, phrases = notice.wordings_of(version)
+                words = [[x for x in _tokens(phrase) if x != "."] for phrase in phrases]
+                known = _compressor(" . ".join(" ".join(x) for x in words))
+                self.templates[own] = name, [_telling(_tokens(x)) for x in titles], words, known
         self.judged: dict[tuple[str, str], dict] = {}
         self.texts = licence_texts() if texts is None else texts
         self.text_words = {name: [x for x in _tokens(text) if x != "."] for name, text in self.texts.items()}
@@ -203,10 +246,9 @@ class Scanner:
         return found
 
     def _id(self, name: str, match: re.Match) -> str:
-        ids, stated = self.notices[name].ids, match.groupdict()
+        stated = match.groupdict()
         version = stated.get("version") or stated.get("before") or ""
-        version = _NUMBERS.get(version, version).removesuffix(".0")
-        return ids.get(version) or list(ids.values())[-1]
+        return self.notices[name].stated(name, _NUMBERS.get(version, version).removesuffix(".0"))
 
     def _long(self, tokens: list[str]) -> list[tuple[str, int, int, dict]]:
         """Licence texts and headers: name, tokens from first to before last, and differences."""
@@ -260,19 +302,14 @@ class Scanner:
         return self.judged[key]
 
     def _judge(self, name: str, own: str, block: list[str], first: int, last: int) -> dict:
-        if own not in self.wordings:
-            notice = self.notices[name]
-            version = next(v for v, x in notice.ids.items() if x == own)
-            version = own.rsplit("-", 1)[-1] if version and "Clause" not in own else version
-            title = notice.title.format(version=version, short=version.removesuffix(".0"))
-            texts = [*notice.wordings, *(x.format(title) for x in _PHRASES), f"SPDX-License-Identifier: {own}"]
-            words = [[x for x in _tokens(text) if x != "."] for text in texts]
-            self.wordings[own] = [(x, _compressor(" ".join(x))) for x in words]
         data = " ".join(block).encode("utf-8", "surrogatepass")
         size = len(self.alone.compress(data))
-        saved, wording = max(
-            ((1 - len(given.compress(data)) / size, words) for words, given in self.wordings[own]),
-            key=lambda x: (x[0], -len(x[1])))
+        saved = {x: 1 - len(known.compress(data)) / size for x, (*_, known) in self.templates.items()}
+        ranked = sorted(saved, key=saved.get, reverse=True)
+        mention = _telling(block[first:last])
+        own = next((x for x in ranked if mention in self.templates[x][1]), own)
+        closest = own if own in saved else next(x for x in ranked if self.templates[x][0] == name)
+        wording = max(self.templates[closest][2], key=lambda x: _closeness(x, block))
         steps = SequenceMatcher(None, wording, block, autojunk=False).get_opcodes()
         equal = [x for x in steps if x[0] == "equal"]
         first = min([first, *(x[3] for x in equal)])
@@ -282,7 +319,7 @@ class Scanner:
             if kind != "equal":
                 missing += wording[a:b]
                 added += [x for x in block[max(c, first) : min(d, last)] if x != "."]
-        return {"license": own, "saved": saved, "coverage": 1 - len(missing) / len(wording),
+        return {"license": own, "saved": saved[closest], "coverage": 1 - len(missing) / len(wording),
                 "missing": missing, "added": added, "first": first, "last": last}
 
 

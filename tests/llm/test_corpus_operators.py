@@ -235,7 +235,7 @@ def test_mixture_takes_whole_epochs_and_a_prefix(spark, empty):
 def test_licence_notices_are_found_with_their_differences(documents):
     scanner = licenses.Scanner(licenses.NOTICES)
     found = scanner.scan("Intro.\nLicensed under the Apache License, Version 1.1. Then text.")
-    assert [(x["license"], x["missing"], x["added"]) for x in found] == [("Apache-2.0", ["2.0"], ["1.1"])]
+    assert [(x["license"], x["missing"], x["added"]) for x in found] == [("Apache-1.1", ["2.0"], ["1.1"])]
     assert scanner.scan("A driving licence is needed here.") == scanner.scan("") == []
     rows = documents.select("doc_id", F.explode(licenses.find_notices(F.coalesce("text", F.lit(""))))).collect()
     assert [(r.doc_id, r.col.license) for r in rows] == [(11, "MIT"), (11, "proprietary")]
@@ -246,6 +246,10 @@ def test_licence_notices_are_found_with_their_differences(documents):
     ("Apache License 2.0", "Apache-2.0"), ("SPDX-License-Identifier: MIT", "MIT"),
     ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"),
     ("under version 2 of the GNU General Public License", "GPL-2.0"), ("licensed under the GPL", "GPL"),
+    ("Mozilla Public License 1.0", "MPL-1.0"), ("released under GPL version 4", "GPL-4.0"), ("BSD-4-Clause license", "BSD-4-Clause"),
+    ("released under the BSD license", "BSD"), ("the 3-clause BSD license", "BSD-3-Clause"),
+    ("GNU Lesser General Public License v3", "LGPL-3.0"), ("made at MIT, released under Apache 1.0", "Apache-1.0"),
+    ("CC BY-NC-SA 4.0 license", "CC-BY-NC-SA-4.0"), ("Licensed under the GNU GPL v2.", "GPL-2.0"),
 ])
 def test_licences_are_told_by_name_and_version(notice, wanted):
     assert [x["license"] for x in licenses.Scanner(licenses.NOTICES).scan(notice)] == [wanted]
