@@ -338,9 +338,18 @@ def _bucket_links(singles: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each class, that of the smallest id, with all its columns."""
-    classes = near_duplicates(documents)
-    return without_ids(documents, classes.filter("doc_id <> class_id").select("doc_id"))
+    """One document of each class, that of the smallest id, with all its columns.
+
+    If an id is missing or repeated, the rows are numbered and the first one of each class stays, so
+    that every row is judged by its own text. Texts without words all stay.
+    """
+    rows, key = documents, "doc_id"
+    if not documents.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").isEmpty():
+        key = "_row"
+        rows = keep(documents.withColumn(key, F.monotonically_increasing_id()), "numbered-documents")
+    classes = near_duplicates(rows, key)
+    dropped = classes.filter("doc_id <> class_id").select("doc_id")
+    return without_ids(rows, dropped, key).select(*documents.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

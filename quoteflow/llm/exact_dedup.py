@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.tables import keep, read_table, text_or_empty, without_ids
+from quoteflow.llm.tables import keep, read_table, text_or_empty
 
 #: Filter cells for each document: a unique text meets another one in its cell in 1 of 16 cases.
 CELLS_PER_ROW = 16
@@ -95,9 +95,10 @@ def _compare(suspects: DataFrame, total: int) -> DataFrame:
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns.
+    """The documents that stay, with all their columns: one of each text, that of the largest id.
 
-    Documents without an id cannot be named, so only copies among themselves are dropped.
+    Rows are told apart by id and text, so another text under the id of a dropped one stays. A missing
+    id is the smallest.
     """
     marks = keep(
         exact_duplicates(documents).groupBy("doc_id", "text_sha256").agg(
@@ -105,10 +106,13 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
         ),
         "exact-duplicates",
     )
-    unique = without_ids(documents, marks.filter("NOT kept").select("doc_id"))
+    digest = F.lower(F.sha2(lower_ascii(text_or_empty("text")), 256))
+    dropped = marks.filter("NOT kept").select(F.col("doc_id").alias("_dropped_id"), "text_sha256")
+    unique = documents.join(
+        dropped, documents["doc_id"].eqNullSafe(dropped["_dropped_id"]) & (digest == dropped["text_sha256"]), "left_anti")
     if marks.filter("rows > 1").isEmpty():
         return unique
-    return unique.dropDuplicates(["doc_id", "text"])
+    return unique.withColumn("_digest", digest).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

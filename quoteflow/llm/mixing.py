@@ -145,10 +145,16 @@ def measured(documents: DataFrame) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame, budget_share: float = 0.9) -> DataFrame:
-    """The documents taken in one epoch at most, with all their columns."""
+    """The documents taken in one epoch at most, with all their columns.
+
+    Rows are told apart by id and number of words: of rows that agree in both, as copies or documents
+    without an id may, all are taken if one is. Documents without words are not taken.
+    """
     taken = mixture(measured(documents), budget_share=budget_share, max_epochs=1)
-    ids = taken.select(F.col("doc_id").alias("_taken_id")).distinct()
-    return documents.join(ids, documents["doc_id"] == ids["_taken_id"], "left_semi")
+    taken = taken.select(F.col("doc_id").alias("_taken_id"), F.col("n_tokens").alias("_taken_tokens")).distinct()
+    same = documents["doc_id"].eqNullSafe(taken["_taken_id"])
+    return documents.join(
+        taken, same & (count_words(text_or_empty("text")) == taken["_taken_tokens"]), "left_semi")
 
 
 def mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,12 +9,8 @@ from collections.abc import Callable, Iterator
 
 import regex
 
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Contractions, then letters, digits or other signs with the space before them, then white space.
-PIECE = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
-    rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-)
+PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _SPACE_AMID_SPACES = re.compile(r"\s (?!\S)")
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 

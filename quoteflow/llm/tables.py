@@ -32,7 +32,7 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not in the one column of `dropped`; a null id always stays."""
+def without_ids(documents: DataFrame, dropped: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """Documents whose id is not in the one column of `dropped`; a null id always stays."""
     dropped = dropped.toDF("_dropped_id")
-    return documents.join(dropped, documents["doc_id"] == dropped["_dropped_id"], "left_anti")
+    return documents.join(dropped, documents[id_column] == dropped["_dropped_id"], "left_anti")

@@ -174,7 +174,10 @@ def fit_on_tables(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The documents that score below the threshold, with all their columns."""
+    """The documents that score below the threshold, with all their columns.
+
+    Each row is judged by its text alone, whatever its id; a missing text is an empty one.
+    """
     model = fit_on_tables(documents, labels)
     scored = documents.withColumn("_toxicity", toxicity(text_or_empty("text"), model)["score"])
     return scored.filter(F.col("_toxicity") < threshold).drop("_toxicity")

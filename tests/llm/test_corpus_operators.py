@@ -53,7 +53,7 @@ def test_exact_duplicates_keep_one_row_of_each_text(documents, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
     left = exact_dedup.drop_exact_duplicates(documents)
     assert left.columns == documents.columns
-    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 2, 4, 5, 6, 7, 8, 9, 11]
+    assert sorted(r.doc_id or 0 for r in left.collect()) == [2, 4, 5, 6, 7, 8, 9, 11]
 
 
 def test_exact_duplicates_match_reference_sql(spark, sf):
