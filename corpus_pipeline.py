@@ -1,6 +1,7 @@
 """The corpus pipeline: from raw documents to token ids at the target mixture.
 
-Each stage takes what the one before it kept. The result of a stage is written as Parquet in the
+Each stage takes what the one before it kept. Missing texts count as empty, rows with a missing or
+repeated id are judged by their own text, and an empty table stays empty. The result of a stage is written as Parquet in the
 session's shared folder and read again, so a lost executor never repeats finished stages.
 """
 
