@@ -3,7 +3,7 @@
 import os
 
 from quoteflow.operators.bars import counted_bars
-from quoteflow.operators.daily import daily_delta, daily_summary, delta_window
+from quoteflow.operators.daily import daily_delta, daily_summary, delta_window, tie_counts
 from quoteflow.operators.mart import latest_mart
 from quoteflow.plans.loads import refresh_mart
 from quoteflow.plans.warehouse import Warehouse
@@ -22,6 +22,11 @@ def test_default_summary_has_no_join_or_python(spark, sf):
     assert plan.count("Exchange") == 2
 
 
+def test_tie_counts_read_the_bars_once(spark, sf):
+    plan = _plan(tie_counts(counted_bars(read_bars(spark, sf))))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_delta_reads_only_its_days_of_a_stored_layer(spark, sf, tmp_path):
     wh = Warehouse(spark, os.path.join(str(tmp_path), "wh"))
     wh.raw.replace(read_bars(spark, sf))
