@@ -27,6 +27,11 @@ def test_tie_counts_read_the_bars_once(spark, sf):
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
+def test_legacy_summary_reads_the_bars_once(spark, sf):
+    plan = _plan(daily_summary(counted_bars(read_bars(spark, sf)), ties="legacy"))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_delta_reads_only_its_days_of_a_stored_layer(spark, sf, tmp_path):
     wh = Warehouse(spark, os.path.join(str(tmp_path), "wh"))
     wh.raw.replace(read_bars(spark, sf))
