@@ -31,9 +31,13 @@ class Layer:
             T.StructField(name, kind) for name, (_, kind) in self.partitions.items()
         ])
 
-    def _files(self) -> DataFrame | None:
+    def _files(self, folders: list[str] | None = None) -> DataFrame | None:
+        """The stored files, of the named partition folders only if any are given; None without files."""
+        reader, path = self.spark.read.schema(self._stored_schema()), self.path
+        if folders:
+            reader, path = reader.option("basePath", path), f"{path}/{{{','.join(folders)}}}"
         try:
-            return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+            return reader.parquet(path)
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -42,9 +46,9 @@ class Layer:
     def exists(self) -> bool:
         return self._files() is not None
 
-    def read(self, with_partitions: bool = False) -> DataFrame:
+    def read(self, with_partitions: bool = False, folders: list[str] | None = None) -> DataFrame:
         """The rows of the layer with the declared schema; none when it was never written."""
-        stored = self._files()
+        stored = self._files(folders)
         if stored is None:
             stored = self.spark.createDataFrame([], self._stored_schema())
         return stored if with_partitions else stored.select(*self.schema.fieldNames())
@@ -52,8 +56,8 @@ class Layer:
     def read_around(self, df: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``df`` has rows in, with the partition columns.
 
-        The partitions go into the filter as literals, so Spark lists and opens no others. There
-        are at most as many as the layer has folders for the days of ``df``.
+        Spark lists and opens only their folders. There are at most as many as the layer has folders
+        for the days of ``df``.
         """
         names = list(self.partitions)
         values = df.select(*[e.alias(n) for n, (e, _) in self.partitions.items()]).distinct().collect()
@@ -61,7 +65,8 @@ class Layer:
         found = F.col(names[0]).isin(sorted({v[0] for v in values}))
         if len(names) > 1:
             found = found & folder.isin(sorted("/".join(map(str, v)) for v in values))
-        return self.read(with_partitions=True).where(found)
+        folders = sorted("/".join(f"{n}={value}" for n, value in zip(names, v)) for v in values)
+        return self.read(with_partitions=True, folders=folders).where(found)
 
     def _writer(self, df: DataFrame):
         """Rows shaped for the layer, those of a partition together and sorted within files."""
