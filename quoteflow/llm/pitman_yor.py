@@ -90,7 +90,7 @@ def fit_spelling(cells: np.ndarray, counts: np.ndarray, classes: np.ndarray, see
         levels.append((shorter, None))
     tables = [np.ones(len(own), np.int64) for own, _ in levels]
     contexts = np.unique(cells // CLASSES)
-    total = np.zeros((len(contexts) + 1, CLASSES))
+    total = np.zeros((len(contexts) + 1, CLASSES), np.float32)
     for sweep in range(SWEEPS):
         customers = [counts]
         for level, (own, parent) in enumerate(levels):
@@ -133,19 +133,18 @@ def _predict(levels: list, tables: list, customers: list, level: int) -> np.ndar
 
 def _table_of(levels: list, tables: list, customers: list, contexts: np.ndarray) -> np.ndarray:
     """Probabilities of all letters after each context, whether seen there or not."""
-    chance = np.full((len(contexts), CLASSES), 1 / CLASSES)
+    chance = np.full((len(contexts), CLASSES), 1 / CLASSES, np.float32)
     for level in range(len(levels) - 1, -1, -1):
         depth = len(levels) - 1 - level
         own = levels[level][0]
         wanted = contexts % CLASSES**depth
         known, at = np.unique(own // CLASSES, return_inverse=True)
         size, seated = np.bincount(at, customers[level]), np.bincount(at, tables[level])
-        dense = np.zeros((len(known), CLASSES))
-        dense[at, own % CLASSES] = customers[level] - DISCOUNT * tables[level]
+        dense = np.zeros((len(known), CLASSES), np.float32)
+        dense[at, own % CLASSES] = (customers[level] - DISCOUNT * tables[level]) / (STRENGTH + size[at])
+        passed_on = ((STRENGTH + DISCOUNT * seated) / (STRENGTH + size)).astype(np.float32)
         place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
         found = known[place] == wanted
-        mixed = (dense[place] + (STRENGTH + DISCOUNT * seated[place])[:, None] * chance) / (
-            STRENGTH + size[place]
-        )[:, None]
+        mixed = dense[place] + passed_on[place][:, None] * chance
         chance = np.where(found[:, None], mixed, chance)
     return chance
