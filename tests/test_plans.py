@@ -19,7 +19,7 @@ def test_default_summary_has_no_join_or_python(spark, sf):
     plan = _plan(daily_summary(counted_bars(read_bars(spark, sf))))
     assert "Join" not in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert plan.count("Exchange") == 2
+    assert plan.count("Exchange") == 1
 
 
 def test_tie_counts_read_the_bars_once(spark, sf):
