@@ -1,51 +1,32 @@
 """Byte-level BPE: texts to token ids and back.
 
-Encoding takes three steps on the partitions as they are, without a shuffle. Blocks of documents
-are written as sequences of numbered words, with those words that no earlier block of the partition
-had; Spark's higher-order functions fold the ranked merges over the bytes of each such word, looking
-ranks up in a literal map; the words' ids are then put in the documents' places. Decoding
+Documents are encoded on the partitions as they are, without a shuffle. A group of documents is cut
+into words, and the ranked merges run over all its new words at once, as columns of token ids: the
+longest words go first, and shorter ones join when these have shrunk to their length. Decoding
 concatenates the tokens' bytes.
-
-While a word is folded, each token in it is one character, whose code is the token's rank plus a
-constant. A merge then replaces two characters by one, and the lowest character is the lowest rank.
 """
 
 import base64
-import json
+import heapq
 import os
-import struct
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.pretokens import PIECE, ChunkCache, columns_in_rows
+from quoteflow.llm.pretokens import PIECE, columns_in_rows, in_groups, split_chunks
 from quoteflow.llm.tables import read_table, text_or_empty
 
-#: Characters in a block of documents; a longer document is a block of its own.
-BLOCK_CHARS = 1_000_000
-#: Characters of remembered words, after which a task's memory of words starts anew. A remembered
-#: word takes about 200 bytes besides.
-MAX_WORD_CHARS = 1_000_000
-#: The fold takes a step for each byte of a word and looks at all its pieces in each. Words over
-#: this many bytes, such as encoded files, go through the rank library's own merge loop instead.
-MAX_FOLDED_BYTES = 128
-#: The literal rank map is cut into this many small maps, chosen by a pair's checksum.
-_RANK_MAPS = 1 << 15
-#: The character of rank 0. It leaves room for a million tokens.
-_FIRST_TOKEN = 0x10000
-#: What surrounds a word, and the rank of a pair that doesn't merge: higher than any token.
-_EDGE, _NO_MERGE = "\U0010FFFE", "\U0010FFFF"
-
-_BLOCKS = (
-    "starts_anew boolean, doc_ids array<bigint>, word_counts array<int>, word_numbers binary, "
-    "words array<string>, unfolded array<string>"
-)
+#: Remembered chunks of text, of about 200 bytes each, after which a task's memory starts anew.
+MAX_CHUNKS = 600_000
+#: Merging words together takes a step for each byte of the longest and looks at all its tokens in
+#: each. Words over this many bytes, such as encoded files, are merged one by one with a queue.
+MAX_JOINT_BYTES = 128
+#: The id of what surrounds a word, and of a pair that doesn't merge: higher than any token.
+_NONE = (1 << 31) - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -65,15 +46,23 @@ def encode(
     A null text is an empty one and has no tokens; null and repeated ids come back as they are.
     Other input columns are ignored, whatever their names.
     """
-    blocks = documents.select(
-        F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text")
-    ).mapInArrow(_word_blocks(ranks), _BLOCKS)
-    folded = blocks.withColumn("words", _let(
-        _merge_maps(ranks), lambda maps: F.transform("words", lambda word: _fold_merges(word, maps))
-    ))
+    merges = Merges(ranks)
     pieces = {rank: token for token, rank in ranks.items()} if decoded else None
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = _Chunks(merges)
+        for group in in_groups(columns_in_rows(batches, "doc_id", "text")):
+            doc_ids, texts = zip(*group, strict=True)
+            token_ids = chunks.encode(texts)
+            made = {"doc_id": pa.array(doc_ids, pa.int64()), "token_ids": pa.array(token_ids, pa.binary())}
+            if pieces:
+                made["decoded"] = pa.array([_joined_pieces(own, pieces) for own in token_ids], pa.binary())
+            yield pa.RecordBatch.from_pydict(made)
+
     more = ", decoded binary" if decoded else ""
-    return folded.mapInArrow(_documents_of_blocks(pieces), f"doc_id bigint, token_ids binary{more}")
+    return documents.select(
+        F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text")
+    ).mapInArrow(encoded, f"doc_id bigint, token_ids binary{more}")
 
 
 def decode(token_ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -91,169 +80,123 @@ def _joined_pieces(ids: bytes, pieces: dict[int, bytes]) -> bytes:
     return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def _word_blocks(ranks: dict[bytes, int]):
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = _Blocks(ranks)
-        for doc_id, text in columns_in_rows(batches, "doc_id", "text"):
-            block.add(doc_id, text)
-            if block.chars >= BLOCK_CHARS:
-                yield block.finish()
-        if block.doc_ids:
-            yield block.finish()
-
-    return blocks
-
-
-class _Blocks:
-    """Documents as numbers of words; words that need no fold have negative numbers.
-
-    These are whole tokens, and long words. Numbers hold for all blocks until the words are too
-    many to remember; then they start anew.
-    """
+class Merges:
+    """Ranked merges: again and again, the pair of the lowest rank becomes one token, leftmost first."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.merge_loop = tiktoken.Encoding(
-            "ranks", pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens={}
+        found = sorted(
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items() for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
         )
-        self.byte_tokens = {byte: _FIRST_TOKEN + ranks[bytes([byte])] for byte in range(256)}
-        self.chunks = ChunkCache(self._number_words)
-        self._start_anew()
-
-    def _start_anew(self) -> None:
-        self.starts_anew, self.numbers, self.n_unfolded, self.word_chars = True, {}, 0, 0
-        self.chunks.clear()
-        self._next_block()
-
-    def _next_block(self) -> None:
-        self.doc_ids, self.sequences, self.chars = [], [], 0
-        self.words, self.unfolded = [], []
-
-    def _number_words(self, chunk: str) -> bytes:
-        self.word_chars += len(chunk)
-        numbers = list(map(self._number, PIECE.findall(chunk)))
-        return struct.pack(f"<{len(numbers)}i", *numbers)
-
-    def _number(self, word: str) -> int:
-        if word not in self.numbers:
-            letters = word.encode()
-            if letters in self.ranks or len(letters) > MAX_FOLDED_BYTES:
-                tokens = self.merge_loop.encode_ordinary(word)
-                self.unfolded.append("".join(chr(_FIRST_TOKEN + token) for token in tokens))
-                self.n_unfolded += 1
-                self.numbers[word] = -self.n_unfolded
+        self.pairs, self.merged = np.array([*found, (np.iinfo(np.int64).max, _NONE)], np.int64).T.copy()
+        self.letters = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, as unsigned 32-bit little-endian integers."""
+        out, joint = [b""] * len(words), []
+        for i, word in enumerate(words):
+            if word in self.ranks:
+                out[i] = self.ranks[word].to_bytes(4, "little")
+            elif len(word) > MAX_JOINT_BYTES:
+                out[i] = np.array(self._merge_alone(word), "<u4").tobytes()
             else:
-                self.words.append(letters.decode("latin-1").translate(self.byte_tokens))
-                self.numbers[word] = len(self.numbers) - self.n_unfolded
-        return self.numbers[word]
-
-    def add(self, doc_id: int | None, text: str) -> None:
-        self.doc_ids.append(doc_id)
-        self.sequences.append(self.chunks.encode_text(text))
-        self.chars += len(text) + 1
-
-    def finish(self) -> pa.RecordBatch:
-        counts = [len(sequence) // 4 for sequence in self.sequences]
-        block = pa.RecordBatch.from_arrays(
-            [
-                pa.array([self.starts_anew]),
-                pa.array([self.doc_ids], pa.list_(pa.int64())),
-                pa.array([counts], pa.list_(pa.int32())),
-                pa.array([b"".join(self.sequences)], pa.binary()),
-                pa.array([self.words], pa.list_(pa.string())),
-                pa.array([self.unfolded], pa.list_(pa.string())),
-            ],
-            ["starts_anew", "doc_ids", "word_counts", "word_numbers", "words", "unfolded"],
-        )
-        self.starts_anew = False
-        if self.word_chars > MAX_WORD_CHARS:
-            self._start_anew()
-        else:
-            self._next_block()
-        return block
-
-
-def _documents_of_blocks(pieces: dict[int, bytes] | None):
-    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for row in range(batch.num_rows):
-                column = {name: batch.column(name)[row] for name in batch.schema.names}
-                if column["starts_anew"].as_py():
-                    known = {}
-                for name in ("words", "unfolded"):
-                    words = column[name].values.to_pylist()
-                    codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-                    new = codes - np.uint32(_FIRST_TOKEN), np.array(list(map(len, words)), np.int64)
-                    known[name] = tuple(map(np.concatenate, zip(known[name], new))) if name in known else new
-                short = len(known["words"][1])
-                ids, lengths = map(np.concatenate, zip(known["words"], known["unfolded"]))
-                starts = np.cumsum(lengths) - lengths
-                numbers = np.frombuffer(column["word_numbers"].as_py(), "<i4")
-                numbers = np.where(numbers < 0, short - 1 - numbers, numbers)
-                taken = lengths[numbers]
-                ends = np.concatenate([[0], np.cumsum(taken)])
-                tokens = ids[np.repeat(starts[numbers] - ends[:-1], taken) + np.arange(ends[-1])]
-                counts = column["word_counts"].values.to_numpy(zero_copy_only=False)
-                bounds = ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
-                encoded = [tokens[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                made = {"doc_id": column["doc_ids"].values, "token_ids": pa.array(encoded, pa.binary())}
-                if pieces:
-                    made["decoded"] = pa.array([_joined_pieces(own, pieces) for own in encoded], pa.binary())
-                yield pa.RecordBatch.from_pydict(made)
-
-    return documents
-
-
-def _merge_maps(ranks: dict[bytes, int]) -> Column:
-    """The ranks as a literal: small maps from two adjacent tokens to the one that they become."""
-    maps = [{} for _ in range(_RANK_MAPS)]
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            if token[:cut] in ranks and token[cut:] in ranks:
-                pair = "".join(chr(_FIRST_TOKEN + ranks[x]) for x in (token[:cut], token[cut:]))
-                maps[zlib.crc32(pair.encode()) % _RANK_MAPS][pair] = chr(_FIRST_TOKEN + rank)
-    return F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), "array<map<string,string>>")
-
-
-def _let(value: Column, use) -> Column:
-    """`use(value)`, with the value computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _fold_merges(word: Column, maps: Column) -> Column:
-    """Tokens of a word of two bytes or more: again and again, the pair of the lowest rank merges.
-
-    The state holds the tokens between two edges, and what each of them becomes with the next one.
-    """
-    one = F.lit(1)
-
-    def merged(pair: Column) -> Column:
-        own_map = F.get(maps, F.crc32(pair).bitwiseAND(F.lit(_RANK_MAPS - 1)).cast("int"))
-        return F.coalesce(F.try_element_at(own_map, pair), F.lit(_NO_MERGE))
-
-    def merge(state: Column, _: Column) -> Column:
-        tokens, pairs = state["tokens"], state["pairs"]
-
-        def joined(lowest: Column) -> Column:
-            at = F.instr(pairs, lowest)
-            with_left = merged(F.concat(F.substring(tokens, at - 1, one), lowest))
-            with_right = merged(F.concat(lowest, F.substring(tokens, at + 2, one)))
-            return F.when(lowest < _NO_MERGE, F.struct(
-                F.overlay(tokens, lowest, at, F.lit(2)).alias("tokens"),
-                F.overlay(pairs, F.concat(with_left, with_right), at - 1, F.lit(3)).alias("pairs"),
-            )).otherwise(state)
-
-        return _let(F.array_min(F.split(pairs, "")), joined)
-
-    places = F.sequence(one, F.length(word) + 1)
-    start = _let(F.concat(F.lit(_EDGE), word, F.lit(_EDGE)), lambda tokens: F.struct(
-        tokens.alias("tokens"),
-        F.array_join(F.transform(places, lambda i: merged(F.substring(tokens, i, F.lit(2)))), "")
-        .alias("pairs"),
-    ))
-    merges = F.sequence(F.lit(2), F.length(word))
-    return F.aggregate(merges, start, merge, lambda state: F.btrim(state["tokens"], F.lit(_EDGE)))
+                joint.append(i)
+        for own, tokens in self._merge_jointly([words[i] for i in joint]):
+            ids, size = tokens.astype("<u4").tobytes(), 4 * tokens.shape[1]
+            for place, i in enumerate(own.tolist()):
+                out[joint[i]] = ids[place * size : (place + 1) * size]
+        return out
+
+    def _becomes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.merged[at], _NONE)
+
+    def _merge_jointly(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of words that end with equally many tokens, and a row of tokens for each."""
+        lengths = np.array(list(map(len, words)), np.int64)
+        starts = np.cumsum(lengths) - lengths
+        letters = self.letters[np.frombuffer(b"".join(words), np.uint8)]
+        own = np.empty(0, np.int64)
+        # Tokens between two edges, and what each of them becomes with the next one.
+        width = int(lengths.max(initial=0))
+        tokens, becomes = np.empty((0, width + 2), np.int64), np.empty((0, width + 1), np.int64)
+        for width in range(width, 0, -1):
+            if len(joining := np.flatnonzero(lengths == width)):
+                fresh = np.full((len(joining), width + 2), _NONE)
+                fresh[:, 1:-1] = letters[starts[joining, None] + np.arange(width)]
+                own, tokens = np.concatenate([own, joining]), np.concatenate([tokens, fresh])
+                becomes = np.concatenate([becomes, self._becomes(fresh[:, :-1], fresh[:, 1:])])
+            at = becomes.argmin(1)
+            lowest = becomes[np.arange(len(own)), at]
+            done = lowest == _NONE
+            if done.any():
+                yield own[done], tokens[done, 1:-1]
+            own, tokens, becomes, at, lowest = (x[~done] for x in (own, tokens, becomes, at, lowest))
+            place, row = np.arange(width + 1), np.arange(len(own))
+            kept = place + (place > at[:, None])
+            tokens = np.take_along_axis(tokens, kept, 1)
+            becomes = np.take_along_axis(becomes, kept[:, :-1], 1)
+            tokens[row, at] = lowest
+            becomes[row, at - 1] = self._becomes(tokens[row, at - 1], lowest)
+            becomes[row, at] = self._becomes(lowest, tokens[row, at + 1])
+
+    def _merge_alone(self, word: bytes) -> list[int]:
+        parts: list[bytes] = [word[i : i + 1] for i in range(len(word))]
+        before, after = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
+
+        def rank_at(i: int) -> int | None:
+            """The rank of a part with the next one, if both are there and merge."""
+            there = i >= 0 and parts[i] and after[i] < len(parts)
+            return self.ranks.get(parts[i] + parts[after[i]]) if there else None
+
+        queue = [(rank, i) for i in range(len(parts)) if (rank := rank_at(i)) is not None]
+        heapq.heapify(queue)
+        while queue:
+            rank, i = heapq.heappop(queue)
+            if rank_at(i) != rank:
+                continue
+            gone = after[i]
+            parts[i], parts[gone], after[i] = parts[i] + parts[gone], b"", after[gone]
+            if after[i] < len(parts):
+                before[after[i]] = i
+            for near in (before[i], i):
+                if (rank := rank_at(near)) is not None:
+                    heapq.heappush(queue, (rank, near))
+        return [self.ranks[part] for part in parts if part]
+
+
+class _Chunks:
+    """Encodes texts chunk by chunk, and remembers what it made of them."""
+
+    def __init__(self, merges: Merges):
+        self.merges = merges
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: tuple[str, ...]) -> list[bytes]:
+        """The ids of each text."""
+        if len(self.known) > MAX_CHUNKS:
+            self.known.clear()
+        split = list(map(split_chunks, texts))
+        firsts = [chunks.pop(0) for chunks in split]
+        new = list(set().union(*split).difference(self.known))
+        # Most chunks are one plain word, which needs no search for the pattern.
+        made = self._encode_pieces(list(map(PIECE.findall, firsts)) + [
+            (f" {chunk}",) if chunk.isascii() and chunk.isalpha() else PIECE.findall(f" {chunk}")
+            for chunk in new
+        ])
+        self.known.update(zip(new, made[len(firsts) :], strict=True))
+        return [
+            first + b"".join(map(self.known.__getitem__, chunks))
+            for first, chunks in zip(made, split)
+        ]
+
+    def _encode_pieces(self, pieces: list) -> list[bytes]:
+        words = list(set().union(*pieces))
+        ids = dict(zip(words, self.merges.encode(list(map(str.encode, words))), strict=True))
+        return [b"".join(map(ids.__getitem__, own)) for own in pieces]
 
 
 def default_ranks_path() -> str:

@@ -5,7 +5,7 @@ touches something other than white space, where no piece ever crosses.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import regex
 
@@ -16,23 +16,8 @@ _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
 #: Remembered chunks; beyond this the memory starts anew, so a worker's memory stays bounded.
 MAX_REMEMBERED = 1_000_000
-
-
-class ChunkCache(dict):
-    """Maps a chunk, written without its leading space, to what `encode` makes of it."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, chunk: str) -> bytes:
-        self[chunk] = made = self.encode(" " + chunk)
-        return made
-
-    def encode_text(self, text: str) -> bytes:
-        """What `encode` gives for the text's chunks, concatenated."""
-        first, *chunks = split_chunks(text)
-        return self.encode(first) + b"".join(map(self.__getitem__, chunks))
+#: Characters of documents that are encoded together.
+_CHARS_AT_ONCE = 1_000_000
 
 
 def split_chunks(text: str) -> list[str]:
@@ -44,3 +29,16 @@ def columns_in_rows(batches: Iterator, *names: str) -> Iterator[tuple]:
     """Rows of Arrow batches as tuples of Python values."""
     for batch in batches:
         yield from zip(*(batch.column(name).to_pylist() for name in names), strict=True)
+
+
+def in_groups(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Rows that end with a text, in groups of about a million characters."""
+    group, size = [], 0
+    for row in rows:
+        group.append(row)
+        size += len(row[-1])
+        if size >= _CHARS_AT_ONCE:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group

@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quoteflow.llm.elias_fano import EliasFano
-from quoteflow.llm.pretokens import MAX_REMEMBERED, columns_in_rows, split_chunks
+from quoteflow.llm.pretokens import MAX_REMEMBERED, columns_in_rows, in_groups, split_chunks
 from quoteflow.llm.tables import read_table, text_or_empty
 from quoteflow.plans.workspace import fresh_root
 
 #: Ids in a block; a document is never split, so a longer one is a block of its own.
 BLOCK_TOKENS = 2_000_000
-#: Characters of documents that are encoded together.
-_CHARS_AT_ONCE = 1_000_000
 
 _LIST = "struct<count:bigint,low_width:int,low:binary,high:binary,samples:binary>"
 _BLOCK = (
@@ -118,25 +116,12 @@ def _encoder(tokenizer_path: str, end_id: int) -> _Encoder:
     return _Encoder(tokenizer_path, end_id)
 
 
-def _grouped(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
-    """Rows that end with a text, in groups of about a million characters."""
-    group, size = [], 0
-    for row in rows:
-        group.append(row)
-        size += len(row[-1])
-        if size >= _CHARS_AT_ONCE:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def _blocks_of(tokenizer_path: str, end_id: int):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path, end_id)
         id_bytes = len(encoder.end)
         doc_ids, encoded, size, number, shard = [], [], 0, 0, 0
-        for group in _grouped(columns_in_rows(batches, "shard", "doc_id", "text")):
+        for group in in_groups(columns_in_rows(batches, "shard", "doc_id", "text")):
             for (shard, doc_id, _), ids in zip(group, encoder.encode([row[-1] for row in group]), strict=True):
                 doc_ids.append(doc_id)
                 encoded.append(ids)

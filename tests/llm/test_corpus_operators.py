@@ -74,6 +74,19 @@ def test_byte_bpe_equals_the_rank_library_and_decodes_exactly(documents, empty):
     assert byte_bpe.encode(empty, ranks).count() == 0
 
 
+def test_byte_bpe_merges_words_of_all_lengths_in_one_python_step(spark, capsys):
+    """Made-up words; the longer ones are merged one by one."""
+    ranks, random = byte_bpe.read_ranks(byte_bpe.default_ranks_path()), np.random.default_rng(5)
+    library = tiktoken.Encoding("own", pat_str=r"\S+|\s+", mergeable_ranks=ranks, special_tokens={})
+    words = ["".join(random.choice(list("aeinrstthé日"), size)) for size in [*range(1, 200), 3000] * 3]
+    got = byte_bpe.Merges(ranks).encode([word.encode() for word in words])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [library.encode_ordinary(word) for word in words]
+    table = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
+    byte_bpe.encode(table, ranks, decoded=True).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "aggregate(" not in plan
+
+
 def test_elias_fano_round_trip_and_select():
     random = np.random.default_rng(0)
     for count, most in product((0, 1, 7, 2000), (1, 50, 10**9)):
