@@ -83,8 +83,8 @@ def fit_contexts(texts: DataFrame, classes: WordClasses) -> WordContexts:
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
     cells = texts.mapInArrow(count_pairs, "cell bigint, n bigint").groupBy("cell").agg(
-        F.sum("n").alias("n")).orderBy("cell").toPandas()
-    return WordContexts(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.int64))
+        F.sum("n").alias("n")).orderBy("cell").toArrow()
+    return WordContexts(*(cells[name].to_numpy() for name in ("cell", "n")))
 
 
 def with_customers(vocabulary: DataFrame, classes: WordClasses, sent_up: np.ndarray) -> DataFrame:
@@ -143,10 +143,9 @@ def fit_spelling(vocabulary: DataFrame, discount: float, strength: float) -> py.
                 yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(counts)], ["cell", "n"])
 
         cells = words.mapInArrow(count_cells, "cell bigint, n bigint").groupBy("cell").agg(
-            F.sum("n").alias("n")).orderBy("cell").toPandas()
-        if not len(cells):
-            cells = cells.reindex([0]).fillna(0).astype(np.int64)
-        model = py.fit_spelling(cells["cell"].to_numpy(), cells["n"].to_numpy(), classes)
+            F.sum("n").alias("n")).orderBy("cell").toArrow()
+        known = [cells[name].to_numpy() if len(cells) else np.zeros(1, np.int64) for name in ("cell", "n")]
+        model = py.fit_spelling(*known, classes)
     return model
 
 
@@ -195,6 +194,17 @@ def score_words(vocabulary: DataFrame) -> tuple[DataFrame, int]:
     return keep(vocabulary.mapInArrow(score, schema), "word-scores"), n
 
 
+def common_words(scored: DataFrame, most: int) -> pa.Table:
+    """Scores of the short words seen most often, at most so many; words seen equally often stay together.
+
+    The driver gets the counts of words by how often they were seen, and then only the words it keeps.
+    """
+    short = scored.filter(F.length("word") <= COMMON_BYTES)
+    sizes = short.groupBy("seen").agg(F.count("*").alias("words")).orderBy(F.desc("seen")).toArrow()
+    kept = sizes["seen"].to_numpy()[np.cumsum(sizes["words"].to_numpy()) <= most]
+    return short.filter(F.col("seen") >= int(kept[-1])).toArrow() if len(kept) else short.limit(0).toArrow()
+
+
 def _numbered(words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
     """Words as numbers in the order in which they first occur, and the distinct words."""
     numbers: dict[bytes, int] = {}
@@ -241,11 +251,12 @@ def score_documents(
     shares = np.zeros(CLASSES)
     for own, share in scored.filter("known").groupBy("class").agg(F.sum(F.pow(F.lit(10.0), "model"))).collect():
         shares[own] = share
-    common = scored.filter(F.length("word") <= COMMON_BYTES).orderBy(F.desc("seen"), "word").limit(
-        COMMON_WORDS).toPandas()
+    common = common_words(scored, COMMON_WORDS)
+    values = np.column_stack([common[name].to_numpy().astype(float) for name in ("known", "base", "model", "class")])
     shared = documents.sparkSession.sparkContext.broadcast((
-        {bytes(word): i for i, word in enumerate(common["word"])},
-        common[["known", "base", "model", "class"]].to_numpy(float),
+        {word: i for i, word in enumerate(common["word"].to_pylist())},
+        # The last row is for words that are not common.
+        np.vstack([values, np.zeros(4)]),
         classes, contexts.factors(shares),
     ))
 
@@ -257,7 +268,7 @@ def score_documents(
                 ids, distinct = _numbered(words_of(text.as_py()))
                 codes = np.array([numbers.get(word, -1) for word in distinct])
                 is_rare = codes < 0
-                of_word = np.where(is_rare[:, None], 0.0, values[codes])
+                of_word = values[codes]
                 own_class = of_word[:, 3].astype(np.int64)
                 own_class[is_rare] = classes.of([distinct[i] for i in np.flatnonzero(is_rare)])
                 old, new = _own_restaurant(ids)

@@ -197,6 +197,16 @@ def test_language_model_counts_and_beats_single_words(spark, documents, empty, s
     assert language_model.score_documents(empty, in_fold("doc_id", 5, 1)).count() == 0
 
 
+@pytest.mark.parametrize("common", [0, 3])
+def test_scores_do_not_depend_on_which_words_are_common(documents, monkeypatch, common):
+    wanted = language_model.score_documents(documents, in_fold("doc_id", 5, 1)).toPandas()
+    monkeypatch.setattr(language_model, "COMMON_WORDS", common)
+    got = language_model.score_documents(documents, in_fold("doc_id", 5, 1)).toPandas()
+    columns = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+    got, wanted = (x[columns].sort_values(columns[:3]).to_numpy(float) for x in (got, wanted))
+    assert np.allclose(got, wanted, atol=1e-4, equal_nan=True)
+
+
 def test_nearest_finds_the_exact_neighbours_of_most_queries(spark, sf):
     got = nearest.nearest_job(spark, sf).toPandas().groupby("query_id").vec_id.apply(set)
     table = read_table(spark, sf, "embeddings").toPandas()
