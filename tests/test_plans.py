@@ -22,6 +22,11 @@ def test_default_summary_has_no_join_or_python(spark, sf):
     assert plan.count("Exchange") == 1
 
 
+def test_bars_are_counted_as_rows_not_gathered_into_arrays(spark, sf):
+    plan = _plan(counted_bars(read_bars(spark, sf)))
+    assert "collect_set" not in plan and plan.count("Exchange") == 1
+
+
 def test_tie_counts_read_the_bars_once(spark, sf):
     plan = _plan(tie_counts(counted_bars(read_bars(spark, sf))))
     assert plan.count("FileScan") == 1 and "Join" not in plan
