@@ -83,7 +83,7 @@ def full_load(bars: DataFrame, names: DataFrame, warehouse: Warehouse, ties: str
         raise CoreExistsError(f"core history exists under {warehouse.root}; pass overwrite=True")
     with LoadRecord(warehouse) as record:
         with record.replacing("raw"):
-            warehouse.raw.replace(bars)
+            warehouse.raw.replace(bars, gather=False)
         warehouse.names.replace(names)
         summary = daily_summary(counted_bars(_raw_bars(warehouse)), ties)
         with record.replacing("core"):
@@ -105,7 +105,7 @@ def incremental_load(bars: DataFrame, names: DataFrame, warehouse: Warehouse, as
         raise ValueError(f"mode must be 'upsert' or 'append', got {mode!r}")
     with LoadRecord(warehouse) as record:
         with record.replacing("raw"):
-            warehouse.raw.replace(bars)
+            warehouse.raw.replace(bars, gather=False)
         warehouse.names.replace(names)
         raw = delta_window(warehouse.raw.read(with_partitions=True), as_of, since)
         summary = daily_summary(counted_bars(raw.select(*BARS.fieldNames())), ties)

@@ -103,7 +103,7 @@ def payload_full_load_job(spark: SparkSession, tables_dir: str, root: str = None
 def archive_load_job(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
     """Landed responses merged into the stored minute bars; returns core with their days renewed."""
     wh = _warehouse(spark, root, "archive-load")
-    wh.raw.replace(read_bars(spark, tables_dir))
+    wh.raw.replace(read_bars(spark, tables_dir), gather=False)
     wh.core.replace(read_day_summaries(spark, tables_dir))
     return loads.archive_load(read_payloads(spark, tables_dir), read_tickers(spark, tables_dir), wh)
 
@@ -129,7 +129,7 @@ def payload_load_quarantine_job(spark: SparkSession, tables_dir: str, root: str
 def raw_snapshot_write_job(spark: SparkSession, tables_dir: str, root: str = None) -> DataFrame:
     """Replace the raw layer with the bars, split by day, and read it back."""
     wh = _warehouse(spark, root, "raw-snapshot")
-    wh.raw.replace(read_bars(spark, tables_dir))
+    wh.raw.replace(read_bars(spark, tables_dir), gather=False)
     return wh.raw.read().select(*BARS.fieldNames())
 
 

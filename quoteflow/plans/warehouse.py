@@ -68,8 +68,8 @@ class Layer:
         folders = sorted("/".join(f"{n}={value}" for n, value in zip(names, v)) for v in values)
         return self.read(with_partitions=True, folders=folders).where(found)
 
-    def _writer(self, df: DataFrame):
-        """Rows shaped for the layer, those of a partition together and sorted within files."""
+    def _writer(self, df: DataFrame, gather: bool = True):
+        """Rows shaped for the layer and sorted within files; with ``gather`` those of a partition together."""
         rows = df.select(*[
             (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in self.schema.fields
@@ -77,13 +77,17 @@ class Layer:
         names = list(self.partitions)
         if names:
             rows = rows.select("*", *[e.alias(n) for n, (e, _) in self.partitions.items()])
-            rows = rows.hint("rebalance", *names)
+            rows = rows.hint("rebalance", *names) if gather else rows
         writer = rows.sortWithinPartitions(*names, *self.sort_by).write
         return writer.partitionBy(*names) if names else writer
 
-    def replace(self, df: DataFrame) -> None:
-        """Make ``df`` the whole content of the layer. ``df`` must not read the layer itself."""
-        self._writer(df).option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.path)
+    def replace(self, df: DataFrame, gather: bool = True) -> None:
+        """Make ``df`` the whole content of the layer. ``df`` must not read the layer itself.
+
+        Without ``gather`` no row is shuffled: each task writes a file for every partition it has rows
+        of. That suits rows read from large files, whose tasks are few.
+        """
+        self._writer(df, gather).option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.path)
 
     def replace_partitions(self, df: DataFrame) -> None:
         """Make ``df`` the whole content of every partition it holds; others stay as they are."""

@@ -5,7 +5,7 @@ import os
 from quoteflow.operators.bars import counted_bars
 from quoteflow.operators.daily import daily_delta, daily_summary, delta_window, tie_counts
 from quoteflow.operators.mart import latest_mart
-from quoteflow.plans.loads import refresh_mart
+from quoteflow.plans.loads import full_load, refresh_mart
 from quoteflow.plans.warehouse import Warehouse
 from quoteflow.sources import read_bars, read_day_summaries, read_tickers
 from quoteflow.streaming.refresh import StreamWarehouse
@@ -48,6 +48,20 @@ def test_delta_reads_only_its_days_of_a_stored_layer(spark, sf, tmp_path):
     assert days == {"2026-03-27"}
 
 
+def test_a_snapshot_is_stored_without_moving_its_bars(spark, tmp_path):
+    bars = spark.range(0, 30, numPartitions=3).selectExpr(
+        "'AAA' AS ticker", "timestamp_ntz '2026-03-02 09:00:00' + make_dt_interval(id % 2, 0, id) AS ts",
+        "1D AS open", "1D AS high", "1D AS low", "1D AS close", "id AS volume",
+        "timestamp_ntz '2026-03-05 01:00:00' AS fetched_at")
+    names = spark.createDataFrame([("AAA", "A Co")], "ticker string, company string")
+    wh = Warehouse(spark, os.path.join(str(tmp_path), "wh"))
+    full_load(bars, names, wh)
+    # Each of the three tasks that read the bars wrote what it had of both days.
+    assert len(wh.raw.read().inputFiles()) == 6
+    assert sorted(r.volume for r in wh.raw.read().collect()) == list(range(30))
+    assert sorted(r.day_volume for r in wh.core.read().collect()) == [210, 225]
+
+
 def test_a_batch_reads_only_its_partitions(spark, sf, tmp_path):
     wh = StreamWarehouse(spark, os.path.join(str(tmp_path), "wh"), buckets=4)
     bars = read_bars(spark, sf)
